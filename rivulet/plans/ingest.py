@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions import urls
 from rivulet.operators.decode import classify_messages, decode
-from rivulet.operators.tables import TABLES, project
+from rivulet.operators.tables import TABLES, WEB_TOPICS, project
 from rivulet.sources.archive import POSITION, once_per_position, read_messages
 
 
@@ -37,6 +38,33 @@ def table_rows(spark: SparkSession, data_dir: str, table: str, columns: list[str
     return rows if with_position else rows.select(*wanted)
 
 
+def web_rows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Rows of the six web tables, narrowed to columns they all define alike.
+
+    The web tables share the fixed fields, ``site``, ``lang`` and ``dt``, so
+    one scan decodes all six topics instead of one scan per table.  ``topic``
+    is also available.  Each message position counts once.
+    """
+    events = topic_events(spark, data_dir, WEB_TOPICS)
+    derived = {
+        "site": urls.resolve_site("tags", "u"),
+        "lang": urls.resolve_lang("tags", "u"),
+    }
+    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in columns]
+    rows = events.select(*POSITION, *cols)
+    return once_per_position(rows).select(*columns)
+
+
+def event_rows(spark: SparkSession, data_dir: str, columns: list, topics=None) -> DataFrame:
+    """Good events narrowed to their position plus ``columns`` (names or
+    aliased Columns), each message position once."""
+    messages = read_messages(spark, data_dir)
+    if topics is not None:
+        messages = messages.where(F.col("topic").isin(list(topics)))
+    extra = [c for c in columns if not (isinstance(c, str) and c in POSITION)]
+    return once_per_position(decode(messages).select(*POSITION, *extra))
+
+
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation log: placement, algorithm and browser per event."""
     return table_rows(spark, data_dir, "recommendations")
