@@ -41,12 +41,22 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The archive as a stream: each new Parquet file under ``path`` is new input.
 
-    With a Kafka cluster, ``spark.readStream.format("kafka")`` yields the same
-    columns and can replace this reader unchanged.
+    ``path`` is a folder of message files, or a data folder holding the
+    ``messages`` table; a single archive file is streamed from its folder
+    with a file-name filter.  With a Kafka cluster, :func:`kafka_stream`
+    yields the same columns and can replace this reader unchanged.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    messages = jvm.org.apache.hadoop.fs.Path(table_path(path, "messages"))
+    if fs.exists(messages):
+        return stream_messages(spark, messages.toString(), max_files_per_trigger)
     return reader.parquet(path)
 
 
