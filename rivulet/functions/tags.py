@@ -54,17 +54,26 @@ def first_key_wins(tags: Column | str) -> Column:
     """Drop repeated keys from a map, keeping each key's first value.
 
     JSON objects may repeat a key; Spark's JSON reader keeps every entry and a
-    lookup returns the first, so the first one is the value that counts.
+    lookup returns the first, so the first one is the value that counts.  The
+    lambda-based rebuild only runs for the rare maps that repeat a key; the
+    test for repeats is a code-generated hash of the keys.
     """
     tags = _col(tags)
     entries = F.map_entries(tags)
     keys = F.map_keys(tags)
     unique = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return F.when(tags.isNull(), tags).otherwise(F.map_from_entries(unique))
+    repeats = F.size(F.array_distinct(keys)) < F.size(tags)
+    return F.when(repeats, F.map_from_entries(unique)).otherwise(tags)
 
 
 def put_tag(tags: Column | str, key: str, value: Column) -> Column:
-    """Set tag ``key`` to ``value``, replacing whatever value was sent."""
+    """Set tag ``key`` to ``value``, replacing whatever value was sent.
+
+    Maps that do not hold the key yet (nearly all) take a plain
+    ``map_concat``; only the others are filtered first.
+    """
     tags = _col(tags)
+    added = F.create_map(F.lit(key), value)
     kept = F.map_filter(tags, lambda k, v: k != F.lit(key))
-    return F.map_concat(kept, F.create_map(F.lit(key), value))
+    return F.when(F.map_contains_key(tags, F.lit(key)), F.map_concat(kept, added)).otherwise(
+        F.map_concat(tags, added))

@@ -112,7 +112,10 @@ def classify_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
     parsed = F.from_json(F.col("_body"), _BODY_SCHEMA, _JSON_OPTIONS)
     staged = staged.select("*", parsed.alias("_event"))
-    one_object = F.col("_body").rlike(r"\A\s*\{[\s\S]*\}\s*\z")
+    # One JSON object: after JSON white space, the text starts with '{' and ends with '}'
+    # (the parser itself ignores anything after the first value).
+    stripped = F.trim(F.col("_body"), F.lit(" \t\n\r"))
+    one_object = stripped.startswith("{") & stripped.endswith("}")
     body_ok = (
         F.col("_body").isNotNull()
         & F.col("_event").isNotNull()

@@ -34,8 +34,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived messages, with Kafka's column names and types."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages"))
+    """The archived messages, with Kafka's column names and types.
+
+    Decoding is CPU-bound, so an archive that yields fewer input splits than
+    the cluster has cores (a few large row groups) is spread round-robin
+    over all cores first.  Large archives already have many more splits than
+    cores and are read as they are, with no shuffle.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "messages"))
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores)
+    return messages
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
