@@ -117,9 +117,14 @@ def _frame_udf(values: pa.Array) -> pa.Array:
     return pa.array(out, type=_ARROW_FRAME_TYPE)
 
 
+# Declared non-deterministic only so that Catalyst never copies the call into
+# a pushed-down filter: the frame is computed exactly once per row.
+_frame_once = _frame_udf.asNondeterministic()
+
+
 def envelope_frame(value: Column | str) -> Column:
     """Column of ``struct<headers, body_pos, body_len>``; null if unreadable."""
-    return _frame_udf(F.col(value) if isinstance(value, str) else value)
+    return _frame_once(F.col(value) if isinstance(value, str) else value)
 
 
 def envelope_body(value: Column | str, frame: Column) -> Column:
