@@ -3,8 +3,8 @@
 Both algorithms keep every vertex and edge in DataFrames; each round is a
 join plus a hash aggregation, and the driver only loops over rounds and
 reads one convergence number per round.  Lineage is cut by checkpointing
-to the session's shared checkpoint folder every few rounds, so a lost
-executor recomputes at most a few rounds.
+to the session's shared checkpoint folder every round, so a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
