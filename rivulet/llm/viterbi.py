@@ -1,0 +1,160 @@
+"""SentencePiece encoding and decoding with a batched Viterbi search.
+
+Encoding picks, for every chunk, the pieces with the largest sum of scores.
+Chunks of equal length advance together: at each position the hashes of all
+substrings that end there are looked up in the sorted hashes of the pieces,
+and the best way to reach the position is kept with a pointer back.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.llm.corpus import documents, share, tokenizer_file
+from rivulet.llm.pieces import SPACE, PieceVocabulary
+
+_BASE = np.uint64(0x100000001B3)
+
+
+class PieceCodec:
+    """Texts to ids and back. Characters outside the vocabulary become byte pieces.
+
+    Ties go to the longer last piece. A literal ``▁`` in a text reads back as a space,
+    as the model itself treats the two alike; every other text reads back exactly.
+    """
+
+    #: Chunks remembered by one worker, and chunks that advance together.
+    REMEMBERED, TOGETHER = 600_000, 8192
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.vocabulary = vocabulary
+        pieces = sorted(vocabulary.ids, key=vocabulary.ids.get)
+        self.longest = max(map(len, pieces))
+        by_length = defaultdict(list)
+        for p in pieces:
+            by_length[len(p)].append(p)
+        self.tables = {}
+        for length, group in by_length.items():
+            keys = self.hashes(self.points(group, length))[:, -1]
+            order = np.argsort(keys)
+            if len(np.unique(keys)) < len(keys):
+                raise ValueError("two pieces have the same hash")
+            self.tables[length] = (keys[order], np.array([vocabulary.scores[p] for p in group])[order],
+                                   np.array([vocabulary.ids[p] for p in group], np.int32)[order],
+                                   self.points(group, length)[order])
+        self.unknown = min(vocabulary.scores.values(), default=0.0) - 10
+        self.encoded: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        texts = {i: p.replace(SPACE, " ").encode() for p, i in vocabulary.ids.items()}
+        texts |= {vocabulary.byte_base + b: bytes([b]) for b in range(256)}
+        self.texts = [texts.get(i, b"") for i in range(max(texts) + 1)]
+
+    @staticmethod
+    def points(group: list[str], length: int) -> np.ndarray:
+        """Code points, a row for each string."""
+        return np.frombuffer("".join(group).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+
+    @staticmethod
+    def hashes(points: np.ndarray) -> np.ndarray:
+        """Polynomial hash of every prefix."""
+        out = np.zeros((len(points), points.shape[1]), np.uint64)
+        h = np.zeros(len(points), np.uint64)
+        for j in range(points.shape[1]):
+            h = h * _BASE + points[:, j].astype(np.uint64) + np.uint64(1)
+            out[:, j] = h
+        return out
+
+    def search(self, group: list[str], length: int) -> None:
+        """Encodes strings of one length, all at once."""
+        points = self.points(group, length)
+        prefix = np.concatenate([np.zeros((len(group), 1), np.uint64), self.hashes(points)], axis=1)
+        power = [np.uint64(1)]
+        for _ in range(min(length, self.longest)):
+            power.append(np.uint64(int(power[-1]) * int(_BASE) & 0xFFFFFFFFFFFFFFFF))
+        best = np.full((length + 1, len(group)), -np.inf)
+        best[0] = 0
+        back = np.ones((length + 1, len(group)), np.int32)
+        token = np.full((length + 1, len(group)), -1, np.int32)
+        for end in range(1, length + 1):
+            best[end] = best[end - 1] + self.unknown
+            for size, (keys, scores, ids, shapes) in self.tables.items():
+                if size > end:
+                    continue
+                found = prefix[:, end] - prefix[:, end - size] * power[size]
+                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                hit = np.flatnonzero(keys[at] == found)
+                hit = hit[(shapes[at[hit]] == points[hit, end - size:end]).all(axis=1)]
+                total = best[end - size, hit] + scores[at[hit]]
+                old = best[end, hit]
+                better = (total > old) | ((total == old) & (size > back[end, hit]))
+                hit, at, total = hit[better], at[hit][better], total[better]
+                best[end, hit], back[end, hit], token[end, hit] = total, size, ids[at]
+        back, token = back.T.tolist(), token.T.tolist()
+        for k, text in enumerate(group):
+            ids, end, steps, tokens = [], length, back[k], token[k]
+            while end:
+                if tokens[end] < 0:
+                    ids += [self.vocabulary.byte_base + b for b in reversed(text[end - 1].encode("utf-8", "replace"))]
+                else:
+                    ids.append(tokens[end])
+                end -= steps[end]
+            self.runs[text] = np.array(ids[::-1], np.uint32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        chunks = [self.vocabulary.chunks(t) for t in texts]
+        if len(self.encoded) > self.REMEMBERED:
+            self.encoded.clear()
+            self.runs.clear()
+        missing = {c: self.vocabulary.runs(c) for c in {c for t in chunks for c in t}.difference(self.encoded)}
+        by_length = defaultdict(list)
+        for run in sorted({r for runs in missing.values() for r in runs}.difference(self.runs)):
+            by_length[len(run)].append(run)
+        for length, group in by_length.items():
+            together = max(1, min(self.TOGETHER, 4_000_000 // length))
+            for k in range(0, len(group), together):
+                self.search(group[k:k + together], length)
+        self.encoded.update((c, b"".join(map(self.runs.__getitem__, runs))) for c, runs in missing.items())
+        return [np.frombuffer(b"".join(map(self.encoded.__getitem__, t)), np.uint32) for t in chunks]
+
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1:] if text.startswith(" ") else text
+
+
+_codecs: dict[str, PieceCodec] = {}
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, model_path: str, texts_at_once: int = 500) -> DataFrame:
+    """``doc_id``, ``text``, ``ids`` (little-endian 32-bit integers) and ``decoded`` text of each row of ``docs``.
+
+    Null counts as empty, which has no ids.
+    """
+    shared = share(spark, PieceVocabulary.load(model_path))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = _codecs.get(model_path) or _codecs.setdefault(model_path, PieceCodec(shared.value))
+        for batch in batches:
+            for k in range(0, len(batch), texts_at_once):
+                part = batch.iloc[k:k + texts_at_once]
+                ids = codec.encode(part["text"].tolist())
+                yield part.assign(ids=[i.astype("<u4").tobytes() for i in ids], decoded=[codec.decode(i) for i in ids])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(run, "doc_id long, text string, ids binary, decoded string")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: number of ids, their CRC-32, and whether the text came back.
+
+    One row per input row; null counts as empty and has no ids.
+    """
+    coded = encode_documents(spark, documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_ids"),
+                        F.crc32("ids").alias("ids_crc32"),
+                        (F.col("decoded") == F.translate("text", SPACE, " ")).alias("round_trip"))
