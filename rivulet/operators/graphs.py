@@ -20,44 +20,53 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def min_label_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: ``node, root`` for every node with an edge to another.
+
+    ``edges``: ``src, dst`` of any one ordered type; the root is the smallest node of the component.
+    Each round links all larger neighbours of a node to its smallest one, then does the same for the
+    smaller neighbours, until only stars are left. Paths shrink by a constant factor a round, so long
+    chains need few rounds, and the loop ends only when nothing changes any more.
+    """
+    links = _cut(edges.where(F.col("src") != F.col("dst"))
+                 .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    mark = None
+    while True:
+        ends = links.select(F.col("hi").alias("lo"), F.col("lo").alias("least")).unionAll(
+            links.select("lo", F.col("lo").alias("least")))
+        smallest = ends.groupBy("lo").agg(F.min("least").alias("least"))
+        links = links.join(smallest, "lo").select("hi", F.col("least").alias("lo")).distinct()
+        smallest = links.groupBy("hi").agg(F.min("lo").alias("least"))
+        links = links.join(smallest, "hi").select(F.explode(F.array(
+            F.struct("hi", F.col("least").alias("lo")), F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+        )).alias("e")).select("e.hi", "e.lo").where("hi != lo").distinct()
+        links = _cut(links)
+        last, mark = mark, links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if mark == last:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionAll(
+                links.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct())
+
+
+def min_label_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Connected components labelled by the smallest seed label they contain.
 
     ``edges``: ``src, dst`` (undirected; one direction is enough).
     ``labels``: ``node, label`` for every node; ``label`` is null for nodes
     that carry no label of their own.  Returns ``node, label`` where label is
     the minimum label in the node's component (null if it has none).
-    Each round every node takes the smallest label among itself and its
-    neighbours, until no label changes.  Labels are checkpointed every round:
-    a round reads the previous labels twice, so the plan would otherwise
-    double in size each round.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.distinct())
-    current = _cut(labels.select("node", "label"))
-    for _ in range(max_rounds):
-        offered = both.join(current.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        updated = current.join(offered, "node", "left").select(
-            "node",
-            F.least("label", "offer").alias("label"),
-            (F.col("offer") < F.col("label")) | (F.col("label").isNull() & F.col("offer").isNotNull()),
-        ).toDF("node", "label", "changed")
-        updated = _cut(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        current = updated.select("node", "label")
-        if changed == 0:
-            break
-    return current
+    rooted = labels.join(component_roots(edges), "node", "left").select(
+        "node", "label", F.coalesce("root", "node").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("label").alias("smallest"))
+    return rooted.join(smallest, "root").select("node", F.col("smallest").alias("label"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 300) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 1000) -> DataFrame:
     """PageRank of a weighted directed graph; ``edges``: ``src, dst, weight``.
 
     rank(p) = (1-d)/N + d * (sum over q->p of rank(q) * w(q,p) / out(q) + dangling / N),
-    iterated from the uniform vector until the largest change is below ``tol``
-    (the remaining error is then below tol * d / (1 - d)).  Each round is one
+    iterated from the uniform vector until the largest change is below ``tol / N``, a part of the
+    average rank (the remaining error is then below tol / N * d / (1 - d)).  Each round is one
     Spark job: the new ranks are checkpointed (each round reads the previous
     ranks twice, so without a cut the plan would double every round) and a
     single aggregation over them yields both the largest change and the
@@ -92,6 +101,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ro
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = new.select("node", "dangling", "rank")
-        if delta is not None and delta < tol:
+        if delta < tol / n:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged in {max_rounds} rounds; the last change was {delta}")
     return ranks.select(F.col("node").alias("page"), "rank")
