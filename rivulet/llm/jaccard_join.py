@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.corpus import documents, ship_code
+from rivulet.llm.corpus import documents, share, ship_code
 from rivulet.llm.shingles import shingles
 from rivulet.operators.graphs import component_roots
 from rivulet.session import scratch_dir
@@ -111,13 +111,25 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def shared_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """``set_id``, ``need`` and how many of a set's smallest hashes occur in other sets too (``shared``).
+#: Hashes in more sets than ``COMMON`` are put last in the order of a set's hashes, ``MOST_COMMON`` of them at most.
+#: Which ones are does not change the links, only how many sets are compared.
+COMMON, MOST_COMMON = 40, 200_000
 
-    Hashes travel packed, one row for each bucket of hashes and batch of documents.
-    """
+
+def bucketed(tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each hash and 40 more bits of it."""
     width = -(-(1 << 64) // buckets)
-    shift = np.uint64(max(0, width.bit_length() - 40))
+    bucket = tokens // np.uint64(width)
+    return bucket, (tokens - bucket * np.uint64(width)) >> np.uint64(max(0, width.bit_length() - 40))
+
+
+def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]:
+    """Sets that can have a link, as ``set_id``, and the most common hashes.
+
+    A set can have one only if enough of its smallest hashes occur in other sets too. Hashes travel packed,
+    one row for each bucket of hashes and batch of documents, and so do the counts.
+    """
+    targets = buckets // 4 + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,8 +146,7 @@ def shared_counts(docs: DataFrame, buckets: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(p) for p, _ in sets.values()])
                 order = np.argsort(tokens)
                 tokens, owner = tokens[order], owner[order]
-                bucket = tokens // np.uint64(width)
-                rest = (tokens - bucket * np.uint64(width)) >> shift
+                bucket, rest = bucketed(tokens, buckets)
                 cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets))), len(bucket))
                 rows = []
                 for a, b in zip(cuts[:-1], cuts[1:]):
@@ -162,13 +173,38 @@ def shared_counts(docs: DataFrame, buckets: int) -> DataFrame:
         tokens, owner, new = tokens[kept], owner[kept], new[kept]
         sizes = np.diff(np.append(np.flatnonzero(new), len(new)))
         shared = np.bincount(owner[np.repeat(sizes > 1, sizes)], minlength=len(ids))
-        some = shared > 0
-        return pd.DataFrame({"set_id": ids[some], "need": needs[some], "shared": shared[some]})
+        rows = []
+        target = ids % targets
+        for t in np.unique(target[shared > 0]):
+            some = (target == t) & (shared > 0)
+            rows.append((int(t), ids[some].tobytes(), needs[some].tobytes(), shared[some].astype(np.int32).tobytes()))
+        many = sizes > COMMON
+        common = tokens[new][many] | np.uint64(int(part["bucket"].iloc[0]) << 40)
+        rows.append((-1, common.tobytes(), b"", sizes[many].astype(np.int32).tobytes()))
+        return pd.DataFrame(rows, columns=["target", "ids", "needs", "shared"])
+
+    def total(part: pd.DataFrame) -> pd.DataFrame:
+        ids, place = np.unique(np.frombuffer(b"".join(part["ids"]), np.int64), return_inverse=True)
+        needs = np.zeros(len(ids), np.int32)
+        needs[place] = np.frombuffer(b"".join(part["needs"]), np.int32)
+        shared = np.bincount(place, weights=np.frombuffer(b"".join(part["shared"]), np.int32))
+        return pd.DataFrame({"set_id": ids[shared >= needs]})
+
+    def by_size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, sizes in zip(batch["ids"], batch["shared"]):
+                yield pd.DataFrame({"token": np.frombuffer(ids, np.int64), "sets": np.frombuffer(sizes, np.int32)})
 
     packed = docs.select("text").mapInPandas(
         pack, "bucket long, ids binary, needs binary, high binary, low binary, owner binary")
-    return (packed.groupBy("bucket").applyInPandas(count, "set_id long, need int, shared long")
-            .groupBy("set_id", "need").agg(F.sum("shared").alias("shared")))
+    path = scratch_dir(docs.sparkSession, "shared-shingles")
+    (packed.groupBy("bucket").applyInPandas(count, "target long, ids binary, needs binary, shared binary")
+     .write.parquet(path))
+    counts = docs.sparkSession.read.parquet(path)
+    common = (counts.where("target = -1").select("ids", "shared").mapInPandas(by_size, "token long, sets int")
+              .orderBy(F.desc("sets"), "token").limit(MOST_COMMON).toPandas()["token"].to_numpy(np.int64))
+    likely = counts.where("target >= 0").groupBy("target").applyInPandas(total, "set_id long")
+    return likely, np.sort(common.view(np.uint64))
 
 
 def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
@@ -194,13 +230,20 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // 20000)
-    likely = shared_counts(docs, buckets).where("shared >= need").select("set_id")
+    likely, common = shared_counts(docs, buckets)
+    common = share(spark, common)
     chosen = classes.join(likely, "set_id").select("doc_id").where("doc_id is not null")
 
+    def prefix(found: np.ndarray) -> np.ndarray:
+        """Linked sets share one of these: the first hashes of a set in an order that all sets follow."""
+        bucket, rest = bucketed(found, buckets)
+        tokens, known = bucket << np.uint64(40) | rest, common.value
+        late = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else tokens < 0
+        return np.concatenate([found[~late], found[late]])[:len(found) - least_overlap(len(found)) + 1].view(np.int64)
+
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(_signed(i), s.tobytes(), s[:len(s) - least_overlap(len(s)) + 1].view(np.int64))
-                     for _, s, i in _set_ids(batch)]
+            found = [(_signed(i), s.tobytes(), prefix(s)) for _, s, i in _set_ids(batch)]
             yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
 
     sets_path = scratch_dir(spark, "shingle-sets")
