@@ -78,9 +78,12 @@ def judge(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
                 .withColumn("n_dup_lines", (F.size("_spoken") - F.size(F.array_distinct("_spoken"))).cast("long"))
                 .withColumn("_lost", total(F.col("lines")) - total(F.col("_kept_lines")))
                 .withColumn("clean_text", F.when(F.col("text").isNotNull(), F.array_join("_kept_lines", "\n"))))
+    # Always true, but not to the optimizer: it would copy the whole verdict into a filter on it, and work it out anew
+    # for each of its parts.
+    settled = F.monotonically_increasing_id() >= 0
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("_lost") <= most_lost * F.char_length(text)))
+            .withColumn("kept", settled & ~failed & (F.col("_lost") <= most_lost * F.char_length(text)))
             .drop("words", "lines", "_kept_lines", "_spoken", "_lost"))
 
 
