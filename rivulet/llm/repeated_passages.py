@@ -59,10 +59,11 @@ def stretches(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     stop = np.append(first[1:], len(least))
     value = least[first]
-    order = np.argsort(grams, kind="stable")
-    ordered = grams[order]
-    times = np.searchsorted(ordered, value, "right") - np.searchsorted(ordered, value)
-    return first, stop, value, times
+    known, place = np.unique(value, return_inverse=True)
+    low = grams[grams <= known[-1]]
+    at = np.searchsorted(known, low)
+    times = np.bincount(at[known[at] == low], minlength=len(known))
+    return first, stop, value, times[place]
 
 
 def repeated_ranges(bodies: list[bytes]) -> list[list[tuple[int, int]]]:

@@ -8,8 +8,9 @@ token counts, a frequency table, and independently decodable blocks (see
 
 from __future__ import annotations
 
-import zlib
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,51 +26,93 @@ SHARDS = ("part int, shard int, n_tokens long, block_tokens int, doc_ids binary,
           "checkpoints array<binary>, payloads array<binary>, checksums array<long>")
 
 
+class Numbers(dict):
+    """Gives each new key the next number and keeps a list of the keys in that order."""
+
+    def __init__(self):
+        super().__init__()
+        self.keys_in_order: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        self.keys_in_order.append(key)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word with a lower-casing tokenizer that drops white space; each new word is encoded once.
 
-    Punctuation after a letter or digit is a token run of its own, so it is looked up apart from the word.
+    A word is a core in lower case and the punctuation after it, each a part with ids of its own.
     Texts with a special token's marker go to the tokenizer whole.
     """
 
     #: ASCII punctuation but the apostrophe, which can start a contraction.
     PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
     #: Words remembered by one worker, which bounds its memory.
     REMEMBERED = 900_000
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.parts = Numbers(), Numbers()
+        self.cores, self.tails = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.pool, self.stops = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def cut(self, word: str) -> tuple[str, str]:
-        """A word in lower case and the punctuation after it. A capital sigma stays: Python looks at its neighbours."""
+        """Core and punctuation of a word. A capital sigma stays: Python looks at its neighbours."""
         core = word.rstrip(self.PUNCTUATION)
         if not core or not (core.isascii() or core[-1].isalpha()) or core[-1] == "'":
             core = word
         return core if "Σ" in core else core.lower(), word[len(core):]
 
-    def ids(self, texts: list[str]) -> list[bytes]:
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
-        return [np.array(e.ids, np.uint32).tobytes() for e in encode(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers."""
+        return [np.array(e.ids, np.uint32) for e in encode(texts, add_special_tokens=False)]
+
+    def learn(self) -> None:
+        """Encodes the words that are new. Those of letters only go as one text, cut again after each word's last id."""
+        new = self.words.keys_in_order[len(self.cores):]
+        pairs = [(self.parts[a], self.parts[b]) for a, b in map(self.cut, new)]
+        cores, tails = np.array(pairs, np.int64).reshape(-1, 2).T
+        self.cores, self.tails = np.append(self.cores, cores), np.append(self.tails, tails)
+        parts = self.parts.keys_in_order[len(self.stops) - 1:]
+        plain = [p for p in parts if p.isalpha()]
+        joined = self.ids([" ".join(plain)])[0]
+        ends = np.flatnonzero(self.ends_word[joined]) + 1
+        if len(ends) == len(plain):
+            cut = iter(np.split(joined, ends[:-1]) if plain else [])
+            others = iter(self.ids([p for p in parts if not p.isalpha()]))
+            found = [next(cut) if p.isalpha() else next(others) for p in parts]
+        else:
+            found = self.ids(parts)
+        self.pool = np.concatenate([self.pool, *found])
+        self.stops = np.append(self.stops, self.stops[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        if len(self.words) > self.REMEMBERED:
+            self.forget()
         whole = [any(s in t for s in self.special) for t in texts]
-        split = [[] if w else t.replace("\n", " ").split(" ") for t, w in zip(texts, whole)]
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-            self.parts.clear()
-        new = {w: self.cut(w) for w in {w for words in split for w in words}.difference(self.known)}
-        parts = list({p for cut in new.values() for p in cut}.difference(self.parts))
-        self.parts.update(zip(parts, self.ids(parts)))
-        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in new.items())
-        return [self.ids([t])[0] if w else b"".join(map(self.known.__getitem__, words))
-                for t, w, words in zip(texts, whole, split)]
+        numbers = [[] if w else list(map(self.words.__getitem__, t.replace("\n", " ").split(" ")))
+                   for t, w in zip(texts, whole)]
+        if len(self.words) > len(self.cores):
+            self.learn()
+        word = np.fromiter(chain.from_iterable(numbers), np.int64, sum(map(len, numbers)))
+        part = np.stack([self.cores[word], self.tails[word]], axis=1).ravel()
+        first, size = self.stops[part], self.stops[part + 1] - self.stops[part]
+        ends = np.cumsum(size)
+        ids = self.pool[np.arange(size.sum()) + np.repeat(first - ends + size, size)]
+        stop = np.append(0, ends)[2 * np.cumsum([len(n) for n in numbers])]
+        return [self.ids([t])[0] if w else i for t, w, i in zip(texts, whole, np.split(ids, stop[:-1]))]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -84,16 +127,16 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = share(spark, f.read())
-    end = np.array([end_id], np.uint32).tobytes()
+    end = np.array([end_id], np.uint32)
 
-    def shard(part: int, number: int, doc_ids: list, coded: list[bytes]) -> dict:
-        ids = np.frombuffer(b"".join(coded), np.uint32)
+    def shard(part: int, number: int, doc_ids: list, coded: list[np.ndarray]) -> dict:
+        ids = np.concatenate([x for c in coded for x in (c, end)])
         symbols, shares = rans.frequency_table(ids)
         blocks = [rans.encode_block(ids[k:k + block_tokens], symbols, shares, lanes)
                   for k in range(0, len(ids), block_tokens)]
         return {"part": part, "shard": number, "n_tokens": len(ids), "block_tokens": block_tokens,
                 "doc_ids": np.array(doc_ids, "<i8").tobytes(),
-                "doc_tokens": np.array([len(c) // 4 for c in coded], "<i8").tobytes(),
+                "doc_tokens": np.array([len(c) + 1 for c in coded], "<i8").tobytes(),
                 "symbols": symbols.astype("<u4").tobytes(), "shares": shares.astype("<u4").tobytes(),
                 "checkpoints": [b[0] for b in blocks], "payloads": [b[1] for b in blocks],
                 "checksums": [b[2] for b in blocks]}
@@ -106,8 +149,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                 some = batch.iloc[k:k + 500]
                 for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].tolist())):
                     doc_ids.append(doc_id)
-                    coded.append(ids + end)
-                    held += len(ids) // 4 + 1
+                    coded.append(ids)
+                    held += len(ids) + 1
                     if held >= shard_tokens:
                         yield pd.DataFrame([shard(part, number, doc_ids, coded)])
                         number, doc_ids, coded, held = number + 1, [], [], 0
