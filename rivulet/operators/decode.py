@@ -19,6 +19,9 @@ needs (see :func:`rivulet.sources.archive.once_per_position`).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +61,11 @@ _BODY_SCHEMA = T.StructType(
     + [T.StructField("tags", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
 )
 _TAGS_SCHEMA = T.MapType(T.StringType(), T.StringType())
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+_TEXT_FIELDS = [n for n, t in EVENT_FIELDS if isinstance(t, T.StringType)]
+# A text field's name followed by a value that is neither a string nor null: worth a closer look.
+_UNQUOTED = rf'"(?:{"|".join(_TEXT_FIELDS)})"\s*:\s*(?!null\b)[^"\s]'
+_VARIANTS = ", ".join(f"{n} variant" for n in _TEXT_FIELDS)
 
 DAY_MS = 86_400_000
 # Days from 1970-01-01 to 0001-01-01 and to 9999-12-31: the range a date column holds.
@@ -92,6 +99,13 @@ def day_in_zone(epoch_ms: Column, zone: str) -> Column:
     return F.to_date(local).cast("string")
 
 
+def texts_are_strings(body: Column) -> Column:
+    """Whether every text field of a JSON event is a string, null or absent."""
+    event = F.from_json(body, _VARIANTS)
+    kinds = [F.coalesce(F.schema_of_variant(event[n]), F.lit("VOID")).isin("STRING", "VOID") for n in _TEXT_FIELDS]
+    return reduce(and_, kinds)
+
+
 def classify_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every message with its decoded event columns and a ``reason`` (null when good).
 
@@ -112,15 +126,17 @@ def classify_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
     parsed = F.from_json(F.col("_body"), _BODY_SCHEMA, _JSON_OPTIONS)
     staged = staged.select("*", parsed.alias("_event"))
-    # One JSON object: after JSON white space, the text starts with '{' and ends with '}'
-    # (the parser itself ignores anything after the first value).
+    # One JSON object: the parser ignores what follows the first value, so the text is also read as the
+    # only element of a list.
     stripped = F.trim(F.col("_body"), F.lit(" \t\n\r"))
-    one_object = stripped.startswith("{") & stripped.endswith("}")
+    listed = F.from_json(F.concat(F.lit("["), "_body", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    one_object = stripped.startswith("{") & stripped.endswith("}") & (F.size(listed) == 1)
     body_ok = (
         F.col("_body").isNotNull()
         & F.col("_event").isNotNull()
         & F.col("_event")[_CORRUPT].isNull()
         & one_object
+        & (~F.col("_body").rlike(_UNQUOTED) | texts_are_strings(F.col("_body")))
     )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -129,7 +145,8 @@ def classify_messages(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(~F.coalesce(body_ok, F.lit(False)), F.lit("body"))
     )
     dt = day_in_zone(F.col("header_ts"), zone)
-    raw_tags = F.from_json(F.col("_event.tags"), _TAGS_SCHEMA)
+    is_object = F.col("_body").rlike(r'"tags"\s*:\s*\{')  # a string may hold JSON too, but has no tags
+    raw_tags = F.from_json(F.when(is_object, F.col("_event.tags")), _TAGS_SCHEMA)
     tags = F.coalesce(first_key_wins(raw_tags), F.create_map().cast(_TAGS_SCHEMA))
     return staged.select(
         "key",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.tags import non_empty
 from rivulet.plans.ingest import event_rows
-from rivulet.session import scratch_dir, shared_dir
+from rivulet.session import path_exists, scratch_dir, shared_dir
 
 PROFILE_COLUMNS = ["vid", "first_seen", "last_seen", "events", "last_usrid", "last_cou"]
 
@@ -66,10 +66,8 @@ class ProfileTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _applied(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/applied")
-        except Exception:
-            return None
+        path = f"{self.root}/applied"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def current_version(self) -> int:
         applied = self._applied()
@@ -79,7 +77,7 @@ class ProfileTable:
 
     def has_day(self, day: str) -> bool:
         applied = self._applied()
-        return applied is not None and not applied.where(F.col("dt") == day).isEmpty()
+        return applied is not None and not applied.where(F.col("dt").eqNullSafe(F.lit(day))).isEmpty()
 
     def read(self) -> DataFrame | None:
         version = self.current_version()
@@ -91,7 +89,7 @@ class ProfileTable:
         """Merge one day's events into the profile; False if the day was already applied."""
         if self.has_day(day):
             return False
-        summary = day_summary(events.where(F.col("dt") == day))
+        summary = day_summary(events.where(F.col("dt").eqNullSafe(F.lit(day))))
         current = self.read()
         merged = summary if current is None else merge_profiles(current, summary)
         version = self.current_version() + 1
@@ -108,7 +106,7 @@ def visitor_profile_upsert(spark: SparkSession, data_dir: str, root: str | None
     # Decode once: the narrow projection is checkpointed to the shared folder
     # and every day's upsert reads its slice from there.
     shared_dir(spark)
-    events = events.repartition("dt").checkpoint(eager=True)
+    events = events.checkpoint(eager=True)
     days = [r["dt"] for r in events.select("dt").distinct().orderBy("dt").collect()]
     for day in days:
         table.upsert_day(day, events)

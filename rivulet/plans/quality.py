@@ -133,17 +133,13 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per distinct (topic, key, value): the one at the smallest (partition, offset).
 
-    Keepers are found on digests with two hash aggregations (smallest
-    partition, then smallest offset in it), so even a payload repeated a
-    billion times never gathers in one sort.  The raw rows are then fetched
-    by position.
+    Keepers are found on digests, with a partial minimum in each task, so even
+    a payload repeated a billion times never gathers in one of them; null keys
+    group together.  The raw rows are then fetched by position.
     """
     pos = _distinct_positions(spark, data_dir)
-    payload = ["topic", "key_digest", "value_digest"]
-    first_part = pos.groupBy(*payload).agg(F.min("partition").alias("partition"))
-    keepers = pos.join(first_part, [*payload, "partition"], "left_semi").groupBy(*payload, "partition").agg(
-        F.min("offset").alias("offset")
-    ).select(*POSITION)
+    first = F.min(F.struct("partition", "offset")).alias("first")
+    keepers = pos.groupBy("topic", "key_digest", "value_digest").agg(first).select("topic", "first.*")
     messages = read_messages(spark, data_dir).where(F.col("value").isNotNull())
     kept = messages.join(keepers, POSITION, "left_semi")
     return kept.dropDuplicates(POSITION).select(*MESSAGE_COLUMNS)

@@ -3,14 +3,14 @@
 One streaming query per route (topic -> table), each with its own
 checkpoint.  Every micro-batch goes through ``foreachBatch``:
 
-1. positions the route already committed (its ledger) are skipped, so a
-   replayed or overlapping input cannot write a position twice;
+1. positions that another batch has written are skipped, so an overlapping
+   input cannot write a position twice, in whatever order offsets arrive;
 2. good rows are written into the table's day partitions under a trailing
    ``batch_id`` folder with *dynamic partition overwrite*, so re-running a
    batch after a crash replaces exactly what its first attempt wrote;
 3. bad messages go to the quarantine table the same way;
-4. only then the ledger rows (exclusive end offset per Kafka partition)
-   are written, also keyed by ``batch_id``.
+4. only then the batch's positions and the ledger rows (exclusive end offset
+   per Kafka partition) are written, also keyed by ``batch_id``.
 
 An empty batch writes nothing.  Late rows are appended to their own (old)
 day; nothing is dropped by a watermark.
@@ -24,21 +24,28 @@ from pyspark.sql import functions as F
 from rivulet.operators import sinks
 from rivulet.operators.decode import classify_messages
 from rivulet.operators.tables import TABLES, TableSpec, project
+from rivulet.session import path_exists
 from rivulet.sources.archive import POSITION, once_per_position, stream_messages
 from rivulet.sources.offsets import DEFAULT_GROUP, batch_end_offsets
 
 BATCH_COL = "batch_id"
 QUARANTINE = "quarantine"
 LEDGER = "offset_ledger"
+WRITTEN = "written_positions"
 
 
-def _committed(spark: SparkSession, ledger_path: str, group_id: str, topic: str) -> DataFrame | None:
-    try:
-        ledger = spark.read.parquet(ledger_path)
-    except Exception:
-        return None
-    return (ledger.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-            .groupBy("topic", "partition").agg(F.max("next_offset").alias("_committed")))
+def _without_written(batch: DataFrame, path: str, topic: str, tag: str) -> DataFrame:
+    """The rows of a batch at positions that no other batch has written.
+
+    Only positions within the batch's range of offsets are read, which is next to none while offsets ascend.
+    """
+    spark = batch.sparkSession
+    if not path_exists(spark, path):
+        return batch
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    written = spark.read.schema("partition int, offset long, topic string, batch_id string").parquet(path).where(
+        (F.col("topic") == topic) & (F.col(BATCH_COL) != tag) & F.col("offset").between(low, high))
+    return batch.join(written.select(*POSITION), POSITION, "left_anti")
 
 
 def _batch_tag(spark: SparkSession, batch_id: int) -> str:
@@ -51,19 +58,18 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
     table_path = f"{out_dir}/{spec.name}"
     quarantine_path = f"{out_dir}/{QUARANTINE}"
     ledger_path = f"{out_dir}/{LEDGER}"
+    written_path = f"{out_dir}/{WRITTEN}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.where(F.col("topic") == topic).persist()
+        cached = batch = batch.where(F.col("topic") == topic).persist()
         try:
-            committed = _committed(spark, ledger_path, group_id, topic)
-            if committed is not None:
-                batch = batch.join(F.broadcast(committed), ["topic", "partition"], "left").where(
-                    F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))
-                ).drop("_committed")
             if batch.isEmpty():
                 return
             tag = _batch_tag(spark, batch_id)
+            batch = _without_written(batch, written_path, topic, tag)
+            if batch.isEmpty():
+                return
             classified = classify_messages(batch, zone).persist()
             good = classified.where(F.col("reason").isNull())
             rows = once_per_position(project(good, spec, keep=POSITION)).select(*spec.column_names)
@@ -75,12 +81,14 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
             if not bad.isEmpty():
                 (bad.withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(quarantine_path))
+            (batch.select(*POSITION).distinct().withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(written_path))
             ledger = batch_end_offsets(batch, group_id).withColumn("committed_at", F.current_timestamp())
             (ledger.withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(ledger_path))
             classified.unpersist()
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
     return write
 
