@@ -232,7 +232,8 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // 20000)
     likely, common = shared_counts(docs, buckets)
     common = share(spark, common)
-    chosen = classes.join(likely, "set_id").select("doc_id").where("doc_id is not null")
+    known = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id")
+    chosen = classes.join(likely, "set_id").select(known)
 
     def prefix(found: np.ndarray) -> np.ndarray:
         """Linked sets share one of these: the first hashes of a set in an order that all sets follow."""
@@ -247,7 +248,7 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
             yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
 
     sets_path = scratch_dir(spark, "shingle-sets")
-    (docs.join(chosen, "doc_id").mapInPandas(collect_sets, "set_id long, hashes binary, prefix array<long>")
+    (docs.select(known, "text").join(chosen, "doc_id").mapInPandas(collect_sets, "set_id long, hashes binary, prefix array<long>")
      .write.parquet(sets_path))
     sets = spark.read.parquet(sets_path)
     postings = sets.select("set_id", F.explode("prefix").alias("hash"))
