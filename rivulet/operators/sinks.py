@@ -8,13 +8,15 @@ table or a whole day shared with other writers' batches.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.operators.tables import TableSpec
+from rivulet.session import staged
 
 
 class SchemaMismatch(ValueError):
@@ -98,52 +100,24 @@ def check_schema(spark: SparkSession, spec: TableSpec, path: str) -> list[tuple[
     return [(spec.name, i + 1, name, dtype) for i, (name, dtype) in enumerate(found)]
 
 
-def partition_file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Files and bytes per partition folder of a table, from the file listing only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    files = fs.listFiles(root, True)
-    stats: dict[str, list[int]] = {}
-    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
-    while files.hasNext():
-        status = files.next()
-        full = status.getPath().toString()
-        rel = full[len(prefix):] if full.startswith(prefix) else full
-        folder, _, name = rel.rpartition("/")
-        if not name.endswith(".parquet") or any(p.startswith(("_", ".")) for p in rel.split("/")):
-            continue
-        entry = stats.setdefault(folder, [0, 0])
-        entry[0] += 1
-        entry[1] += status.getLen()
-    rows = [(k, v[0], v[1]) for k, v in sorted(stats.items())]
-    return spark.createDataFrame(rows, "partition string, files long, bytes long")
-
-
-def compact_partitions(spark: SparkSession, spec: TableSpec, path: str, target_bytes: int = 128 << 20) -> int:
-    """Rewrite every partition of a table into ceil(size / target_bytes) files, rows unchanged.
-
-    The table is read once and rewritten with a dynamic partition overwrite:
-    rows are distributed by partition columns plus a file slot, so each
-    partition ends up with the planned number of files.  Spark reads the
-    whole input before replacing a partition's files, so readers see either
-    the old or the new files of a partition.  Returns the partitions rewritten.
+def partition_file_stats(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Files and bytes per partition of a table, by its partition columns."""
+    files = read_table(spark, spec, path).select(*spec.partition_columns, "_metadata.file_path", "_metadata.file_size")
+    return files.distinct().groupBy(*spec.partition_columns).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def compact_partitions(spark: SparkSession, spec: TableSpec, path: str, target_bytes: int = 128 << 20) -> None:
+    """Rewrite every partition of a table into at most ceil(size / target_bytes) files, rows unchanged.
+
+    Rows are distributed by partition columns plus a file slot.  They are first copied in full to the shared
+    working folder, so a run that stops while it replaces files can be finished from there.
     """
-    stats = partition_file_stats(spark, path).collect()
-    plan = {}
-    for row in stats:
-        values = dict(part.split("=", 1) for part in row["partition"].split("/") if "=" in part)
-        key = tuple(values.get(c) for c in spec.partition_columns)
-        plan[key] = max(1, math.ceil(row["bytes"] / target_bytes))
-    if not plan:
-        return 0
-    slots = spark.createDataFrame(
-        [(*k, n) for k, n in plan.items()], ", ".join(f"{c} string" for c in spec.partition_columns) + ", files int"
-    )
+    keys = spec.partition_columns
+    slots = partition_file_stats(spark, spec, path).select(
+        *[F.col(c).alias(f"_{c}") for c in keys], F.ceil(F.col("bytes") / target_bytes).alias("_slots"))
     data = read_table(spark, spec, path)
-    staged = data.join(F.broadcast(slots), list(spec.partition_columns))
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in spec.column_names]), F.col("files"))
-    spread = staged.repartition(*[F.col(c) for c in spec.partition_columns], slot).drop("files")
-    replace_partitions(spread, spec, path)
-    return len(plan)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    slot = F.pmod(F.xxhash64(*spec.column_names), F.col("_slots"))
+    planned = staged(data.join(slots, same).select(*spec.column_names, slot.alias("_slot")), f"compact-{spec.name}")
+    replace_partitions(planned.repartition(*keys, "_slot").drop("_slot"), spec, path)

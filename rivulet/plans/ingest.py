@@ -1,9 +1,10 @@
 """Ingestion jobs: message topic -> event table rows.
 
-Each ``<table>(spark, data_dir)`` returns the rows the topic's good messages
-make, one row per message position, in the table's declared column order.
-Writing them (append by day, offsets, recovery) is done by
-:mod:`rivulet.plans.backfill` and :mod:`rivulet.streaming.flows`.
+Each ``<table>(spark, data_dir)`` loads the topic's good messages into its
+day-partitioned table, one row per message position, and returns the table
+(:func:`load_table`).  Reports that need only some columns of the archive's
+events take them from :func:`table_rows`, :func:`web_rows` or
+:func:`event_rows`, which write nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from rivulet.functions import urls
 from rivulet.operators.decode import classify_messages, decode
 from rivulet.operators.tables import TABLES, WEB_TOPICS, project
+from rivulet.session import path_exists, scratch_dir
 from rivulet.sources.archive import POSITION, once_per_position, read_messages
+from rivulet.streaming import flows
 
 
 def topic_events(spark: SparkSession, data_dir: str, topics: str | list[str] | tuple) -> DataFrame:
@@ -65,54 +68,72 @@ def event_rows(spark: SparkSession, data_dir: str, columns: list, topics=None) -
     return once_per_position(decode(messages).select(*POSITION, *extra))
 
 
+def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None, **shop: str) -> DataFrame:
+    """Load one topic's messages into its table and return the table.
+
+    The route appends good rows to their days, diverts bad messages to the quarantine table, and records the
+    offsets after the write.  With the ``out_dir`` of an earlier run it goes on where that one stopped.
+    ``shop`` may set the ``domain``, ``partner`` and time ``zone`` of another shop.
+    """
+    out_dir = out_dir or scratch_dir(spark, f"load-{table}")
+    for query in flows.start_routes(spark, data_dir, [(TABLES[table].topic, table)], f"{out_dir}/tables",
+                                    f"{out_dir}/checkpoints", **shop):
+        query.awaitTermination()
+    if not path_exists(spark, f"{out_dir}/tables/{table}"):
+        return spark.createDataFrame([], TABLES[table].schema)  # no message has reached this table
+    rows = flows.read_stream_table(spark, table, f"{out_dir}/tables")
+    # An event named '' lies in the same partition folder as one without a name; the name tells them apart.
+    return rows.withColumn("event", F.col("name")) if "event" in rows.columns else rows
+
+
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation log: placement, algorithm and browser per event."""
-    return table_rows(spark, data_dir, "recommendations")
+    return load_table(spark, data_dir, "recommendations")
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, partitioned by day and event code."""
-    return table_rows(spark, data_dir, "page_views")
+    return load_table(spark, data_dir, "page_views")
 
 
 def searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches: keyword, paging, facets and test arm per search."""
-    return table_rows(spark, data_dir, "searches")
+    return load_table(spark, data_dir, "searches")
 
 
 def product_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product exposures: product, position, price, seller and campaign."""
-    return table_rows(spark, data_dir, "product_impressions")
+    return load_table(spark, data_dir, "product_impressions")
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, with guarded tags resolved and a logged-in flag."""
-    return table_rows(spark, data_dir, "clicks")
+    return load_table(spark, data_dir, "clicks")
 
 
 def subject_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposures of themed content."""
-    return table_rows(spark, data_dir, "subject_impressions")
+    return load_table(spark, data_dir, "subject_impressions")
 
 
 def app_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """App actions: screen, position and item per action."""
-    return table_rows(spark, data_dir, "app_actions")
+    return load_table(spark, data_dir, "app_actions")
 
 
 def app_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """App device reports: device, network and location."""
-    return table_rows(spark, data_dir, "app_devices")
+    return load_table(spark, data_dir, "app_devices")
 
 
 def app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Android app events: page flow, durations, push and coupon."""
-    return table_rows(spark, data_dir, "app_events")
+    return load_table(spark, data_dir, "app_events")
 
 
 def app_events_ios(spark: SparkSession, data_dir: str) -> DataFrame:
     """iOS app events."""
-    return table_rows(spark, data_dir, "app_events_ios")
+    return load_table(spark, data_dir, "app_events_ios")
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:

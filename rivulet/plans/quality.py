@@ -76,7 +76,9 @@ def late_arrivals(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK)
     """
     rows = event_rows(spark, data_dir, ["partition", "offset", "header_ts", "dt"])
     rows = running_max_before(rows, ["topic", "partition"], "offset", "header_ts", block)
-    shortfall = F.col("prior_max") - F.col("header_ts")
+    # A difference beyond bigint counts as the largest bigint.
+    shortfall = F.when(F.col("prior_max") > F.col("header_ts"),
+                       F.coalesce(F.try_subtract("prior_max", "header_ts"), F.lit(2**63 - 1)))
     late = shortfall > F.lit(LATE_MS)
     return rows.groupBy("topic", "dt").agg(
         F.count(F.lit(1)).alias("messages"),

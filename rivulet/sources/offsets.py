@@ -13,7 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.sources.archive import POSITION, MESSAGE_COLUMNS, once_per_position, read_messages, read_table
+from rivulet.session import scratch_dir
+from rivulet.sources.archive import MESSAGE_COLUMNS, once_per_position, read_messages, read_table
 
 DEFAULT_GROUP = "clickstream_etl"
 PARTITION_KEY = ["topic", "partition"]
@@ -71,9 +72,18 @@ def resume_from_offsets(spark: SparkSession, data_dir: str, group_id: str = DEFA
     return once_per_position(read_from(read_messages(spark, data_dir), starts))
 
 
-def record_offsets(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
-    """Ledger rows to append after writing the resumed batch: exclusive end offset per partition."""
-    return batch_end_offsets(resume_from_offsets(spark, data_dir, group_id), group_id)
+def record_offsets(spark: SparkSession, data_dir: str, group_id: str = DEFAULT_GROUP,
+                   out_dir: str | None = None) -> DataFrame:
+    """Write the resumed batch, then append its exclusive end offset per partition to the ledger.
+
+    Both go below ``out_dir`` (default: a new folder under the shared working folder).  Returns the ledger
+    rows.  A failed data write raises before the ledger is touched, so the next run reads the batch again.
+    """
+    out_dir = out_dir or scratch_dir(spark, "resumed")
+    resume_from_offsets(spark, data_dir, group_id).write.parquet(f"{out_dir}/messages")
+    ends = batch_end_offsets(spark.read.parquet(f"{out_dir}/messages"), group_id)
+    ends.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{out_dir}/offset_ledger")
+    return spark.read.parquet(f"{out_dir}/offset_ledger").select("group_id", *PARTITION_KEY, "next_offset")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

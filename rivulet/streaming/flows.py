@@ -53,8 +53,9 @@ def _batch_tag(spark: SparkSession, batch_id: int) -> str:
     return f"{query_id}-{batch_id:012d}"
 
 
-def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFAULT_GROUP, zone: str = "UTC"):
-    """The ``foreachBatch`` function of one route."""
+def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFAULT_GROUP, zone: str = "UTC",
+                 **shop: str):
+    """The ``foreachBatch`` function of one route; ``shop`` may name another ``domain`` and ``partner``."""
     table_path = f"{out_dir}/{spec.name}"
     quarantine_path = f"{out_dir}/{QUARANTINE}"
     ledger_path = f"{out_dir}/{LEDGER}"
@@ -72,7 +73,7 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
                 return
             classified = classify_messages(batch, zone).persist()
             good = classified.where(F.col("reason").isNull())
-            rows = once_per_position(project(good, spec, keep=POSITION)).select(*spec.column_names)
+            rows = once_per_position(project(good, spec, keep=POSITION, **shop)).select(*spec.column_names)
             rows = sinks.conform_schema(rows, spec).withColumn(BATCH_COL, F.lit(tag))
             (rows.sortWithinPartitions(*spec.partition_columns).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_columns, BATCH_COL)
@@ -95,19 +96,20 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
 
 def start_routes(spark: SparkSession, source: str | DataFrame, routes: list[tuple[str, str]], out_dir: str,
                  checkpoint_root: str, trigger: dict | None = None, group_id: str = DEFAULT_GROUP,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, **shop: str):
     """Start one streaming query per (topic, table) route; returns the query handles.
 
     ``source`` is a folder of message files (or a streaming DataFrame with the
     message columns, e.g. from Kafka).  ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: ``availableNow``).
+    ``DataStreamWriter.trigger`` (default: ``availableNow``).  ``shop`` may set
+    the ``domain``, ``partner`` and time ``zone`` of another shop.
     """
     trigger = trigger or {"availableNow": True}
     queries = []
     for topic, table in routes:
         stream = source if isinstance(source, DataFrame) else stream_messages(spark, source, max_files_per_trigger)
         stream = stream.where(F.col("topic") == topic)
-        q = (stream.writeStream.foreachBatch(route_writer(TABLES[table], topic, out_dir, group_id))
+        q = (stream.writeStream.foreachBatch(route_writer(TABLES[table], topic, out_dir, group_id, **shop))
              .option("checkpointLocation", f"{checkpoint_root}/{table}")
              .queryName(f"route_{table}").trigger(**trigger).start())
         queries.append(q)

@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_table_projection_plan(spark, sf001):
-    plan = _plan(ingest.searches(spark, sf001))
+    plan = _plan(ingest.table_rows(spark, sf001, "searches"))
     assert "BatchEvalPython" not in plan
     assert plan.count("ArrowEvalPython (") == 1
     assert "EqualTo(topic,ods_log_search_s)" in plan

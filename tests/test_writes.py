@@ -5,8 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
 from rivulet.plans import backfill, sessions, streaming_jobs
+from rivulet.plans.ingest import load_table, table_rows
+from rivulet.sources import offsets
 from rivulet.sources.archive import read_messages
 from rivulet.streaming import flows
 
@@ -109,8 +112,7 @@ def test_rebuild_day_is_idempotent(spark, small, scratch):
     backfill.rebuild_day(spark, small, "searches", "2026-03-09", f"{scratch}/searches")
     again = {r.dt: r.rows for r in spark.read.schema(TABLES["searches"].schema).parquet(
         f"{scratch}/searches").groupBy("dt").count().withColumnRenamed("count", "rows").collect()}
-    from rivulet.plans.ingest import searches
-    want = {r.dt: r[1] for r in searches(spark, small).groupBy("dt").count().collect()}
+    want = {r.dt: r[1] for r in table_rows(spark, small, "searches").groupBy("dt").count().collect()}
     assert first == want == again
 
 
@@ -118,3 +120,44 @@ def test_stream_sessions_equal_batch_sessions(spark, small, scratch):
     batch = {tuple(r) for r in sessions.web_sessions(spark, small).collect()}
     stream = {tuple(r) for r in streaming_jobs.streaming_session_windows(spark, small, scratch).collect()}
     assert batch == stream
+
+
+@pytest.mark.parametrize("table", ["page_views", "app_events"])
+def test_loaded_table_has_the_archive_rows(spark, odd, scratch, table):
+    want = table_rows(spark, odd, table)
+    got = load_table(spark, odd, table, scratch)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    # Another run over the same archive finds nothing new.
+    assert load_table(spark, odd, table, scratch).count() == want.count()
+
+
+def test_ledger_resumes_after_the_recorded_batch(spark, odd, scratch):
+    rows = offsets.record_offsets(spark, odd, out_dir=scratch).collect()
+    ends = {(r.topic, r.partition): r[2] for r in spark.read.parquet(f"{scratch}/messages").groupBy(
+        "topic", "partition").agg(F.max("offset")).collect()}
+    assert {(r.topic, r.partition): r.next_offset - 1 for r in rows} == ends and len(rows) == len(ends)
+
+
+def test_paced_batches_keep_the_rate_and_every_message(spark, odd, scratch):
+    rows = streaming_jobs.paced_ingest(spark, odd, scratch, records_per_second=2, batch_seconds=5).collect()
+    assert max(r.messages for r in rows) <= 10
+    assert sum(r.messages for r in rows) == read_messages(spark, odd).select("topic", "partition", "offset").distinct().count()
+
+
+def test_compaction_reaches_partitions_with_odd_names(spark, scratch):
+    spec = TABLES["page_views"]
+    path = f"{scratch}/page_views"
+    events = [None, "a:b", "x=y/z", "plain"]
+    for _ in range(3):
+        rows = spark.createDataFrame([(e, "2026-03-01", i) for e in events for i in range(5)], "event string, dt string, id int")
+        rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in spec.schema.fields])
+        sinks.append_by_day(rows, spec, path)
+    got = {r.event: r.rows for r in backfill.compact_day_partitions(spark, path).collect()}
+    assert got == {e: 15 for e in events}
+    assert {r.files for r in sinks.partition_file_stats(spark, spec, path).collect()} == {1}
+
+
+def test_second_shop_keeps_the_number_of_rows(spark, small, scratch):
+    rows = streaming_jobs.second_shop_web_tables(spark, small, scratch).collect()
+    assert sum(r.rows for r in rows if r.target_table == "clicks") == table_rows(spark, small, "clicks").count()
