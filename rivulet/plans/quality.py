@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import urls
+from rivulet.operators.decode import REASONS, classify_messages, utc_day
 from rivulet.operators.tables import TABLES
 from rivulet.plans.ingest import event_rows, table_rows
-from rivulet.sources.archive import MESSAGE_COLUMNS, POSITION, read_messages
+from rivulet.sources.archive import MESSAGE_COLUMNS, POSITION, read_messages, read_table
 
 LATE_MS = 3_600_000
 # Offsets per block in the two-level running maximum of late_arrivals.
@@ -87,6 +88,28 @@ def late_arrivals(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK)
     )
 
 
+def quarantine_trend(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Quarantined messages per topic, arrival day and reason, with their share of all messages.
+
+    Many bad messages have no readable time.  They arrived when the log says that the nearest offset at or below
+    theirs was appended (table ``offset_times``); the day is null where it says nothing.
+    """
+    messages = classify_messages(read_messages(spark, data_dir)).select(*POSITION, "reason").distinct()
+    # Times go before messages of the same offset, so "at or below" becomes "before".
+    events = messages.select("topic", "partition", (F.col("offset") * 2 + 1).alias("place"), "reason",
+                             F.lit(None).cast("struct<offset:bigint,ms:bigint>").alias("appended"),
+                             F.lit(True).alias("is_message"))
+    times = read_table(spark, data_dir, "offset_times").select(
+        "topic", "partition", (F.col("offset") * 2).alias("place"), F.lit(None).cast("string").alias("reason"),
+        F.struct("offset", F.unix_millis("appended_at").alias("ms")).alias("appended"), F.lit(False).alias("is_message"))
+    dated = running_max_before(events.unionAll(times), ["topic", "partition"], "place", "appended", 2 * block)
+    counts = dated.where("is_message").groupBy("topic", utc_day(F.col("prior_max")["ms"]).alias("dt")).agg(
+        F.count(F.lit(1)).alias("messages"), *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+    rows = F.array(*[F.struct(F.lit(r).alias("reason"), F.col("messages"), F.col(r).alias("quarantined"),
+                              (F.col(r) / F.col("messages")).alias("share")) for r in REASONS])
+    return counts.select("topic", "dt", F.inline(rows))
+
+
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap between client visit time and collector time, bucketed per topic."""
     rows = event_rows(spark, data_dir, ["vt", "header_ts"])

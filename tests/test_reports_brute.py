@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
-from rivulet.plans import graphs, search, sessions
+from rivulet.plans import graphs, ingest, quality, search, sessions
+from rivulet.sources.archive import read_messages, read_table
 
 SPACE = re.compile("[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -116,3 +117,24 @@ def test_conversion_funnel(spark, case):
                 want[(dt, k)] += 1
     got = {(r.dt, r.step): r.sessions for r in sessions.conversion_funnel(spark, data_dir).collect()}
     assert got == {(d, k): want.get((d, k), 0) for d in days for k in range(1, 6)}
+
+
+@pytest.mark.parametrize("block", [3, 100_000])
+def test_quarantine_trend(spark, odd, block):
+    times = defaultdict(dict)
+    for r in read_table(spark, odd, "offset_times").selectExpr(
+            "topic", "partition", "offset", "date_format(appended_at, 'yyyy-MM-dd') as dt").collect():
+        times[r.topic, r.partition][r.offset] = r.dt
+    reasons = {(r.topic, r.partition, r.offset): r.reason for r in ingest.quarantine_bad_messages(spark, odd).collect()}
+    total, bad = Counter(), Counter()
+    for position in map(tuple, read_messages(spark, odd).select("topic", "partition", "offset").distinct().collect()):
+        topic, partition, offset = position
+        known = [o for o in times[topic, partition] if o <= offset]
+        dt = times[topic, partition][max(known)] if known else None
+        total[topic, dt] += 1
+        bad[topic, dt, reasons.get(position)] += 1
+    want = {(t, d, r): (n, bad[t, d, r], bad[t, d, r] / n) for (t, d), n in total.items()
+            for r in ("null_value", "envelope", "timestamp", "body")}
+    got = {(r.topic, r.dt, r.reason): (r.messages, r.quarantined, r.share)
+           for r in quality.quarantine_trend(spark, odd, block).collect()}
+    assert got == want
