@@ -3,8 +3,9 @@
 Vectors get one more component, which turns the largest inner product into the
 smallest angle. Centroids are fitted on a bounded sample; all vectors are indexed.
 A vector near a boundary goes to several lists. Centroids are found by walking a
-neighbour graph held in memory, and a query reads the lists whose distance is
-within a ratio of its nearest. Long lists are dealt into blocks, so that one place
+neighbour graph held in memory, or by comparing with all where many are wanted. A
+query reads the lists whose distance is within a ratio of its nearest. How many that
+must be is measured on the sample, so that recall holds as the table grows. Long lists are dealt into blocks, so that one place
 with very many vectors is searched by many tasks.
 """
 
@@ -52,6 +53,10 @@ class ListIndex:
         """The nearest centroids of each point, best first, and their cosines, by a walk with ``width`` kept."""
         lists, rows = len(self.centroids), np.arange(len(points))[:, None]
         width = min(width, lists)
+        if width * self.graph.shape[1] >= lists:  # a walk would see nearly all of them
+            scores = points @ self.centroids.T
+            best = np.argsort(-scores, axis=1)[:, :width]
+            return best, scores[rows, best]
         scores = np.full((len(points), lists), -np.inf, np.float32)
         open_ = np.zeros((len(points), lists), bool)
         entry = np.unique(np.linspace(0, lists - 1, min(lists, 2 * width)).astype(int))
@@ -85,6 +90,19 @@ class ListIndex:
         row, k = np.nonzero(distance <= ratio * distance[:, :1] + 1e-6)
         return row, best[row, k]
 
+    def reach(self, queries: np.ndarray, close: np.ndarray, replicas: int, boundary: float,
+              recall: float) -> tuple[int, float]:
+        """How many lists, and within what ratio, find the share ``recall`` of each query's ``close`` vectors."""
+        cosines = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.centroids[:, :-1].T
+        place = np.argsort(np.argsort(-cosines, axis=1), axis=1)
+        distance = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+        ratios = distance / np.maximum(distance.min(axis=1, keepdims=True), 1e-6)
+        row, found = self.lists_of(close.reshape(-1, close.shape[2]), False, replicas, boundary)
+        first, query = np.flatnonzero(np.diff(row, prepend=-1)), row // close.shape[1]
+        needed = [np.minimum.reduceat(x[query, found], first) for x in (place, ratios)]
+        most, farthest = (np.quantile(x, recall, method="higher") for x in needed)
+        return int(most) + 1, float(farthest)
+
 
 def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Unit vectors whose angle to a query orders them as their inner product with it does."""
@@ -102,13 +120,15 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 20000, list_size: int = 400,
             replicas: int = 4, boundary: float = 1.12, probes: int = 48, ratio: float = 1.6,
-            block: int = 20000) -> DataFrame:
+            block: int = 20000, recall: float = 0.98) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own row excepted.
 
     Both tables have ``vec_id`` and ``embedding`` (of one length) and leave out unusable rows.
     Ties go to the smaller ``vec_id``; an id that repeats counts once, with its best score.
     ``sample`` bounds the vectors that centroids are fitted on (those with the smallest hashes of
     their ids); every vector is indexed. There is a list for each ``list_size`` vectors, 2,048 at most.
+    A query reads up to ``probes`` lists within ``ratio``, or as many more as find the share ``recall`` of
+    the neighbours of some queries in the sample.
     """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
@@ -116,9 +136,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
     rows, longest = vectors.agg(F.count("*"), F.sqrt(F.max(square))).first()
     if not rows:
         return spark.createDataFrame([], result)
-    fitted = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()["embedding"]
-    index = ListIndex.fit(np.stack(fitted.to_list()).astype(np.float64), longest,
-                          min(2048, max(1, round(rows / list_size))))
+    fitted = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vec_id", "embedding").toPandas()
+    known = np.stack(fitted["embedding"].to_list()).astype(np.float64)
+    index = ListIndex.fit(known, longest, min(2048, max(1, round(rows / list_size))))
+    asking = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(500).select("vec_id", "embedding").toPandas()
+    if len(asking):
+        asked = np.stack(asking["embedding"].to_list()).astype(np.float64)
+        scores = asked @ known.T
+        scores[asking["vec_id"].to_numpy()[:, None] == fitted["vec_id"].to_numpy()] = -np.inf
+        # as close as the k nearest of the whole table
+        close = np.argsort(-scores, axis=1)[:, :max(1, round(k * len(known) / rows))]
+        most, farthest = index.reach(asked, known[close], replicas, boundary, recall)
+        probes, ratio = max(probes, most), max(ratio, farthest)
     shared = share(spark, index)
 
     def assign(query: bool, most: int, within: float):
@@ -152,13 +181,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
             for at in range(0, len(asking), 256):
                 part = asking.iloc[at:at + 256]
                 scores = np.stack(part["embedding"].to_list()).astype(np.float64) @ matrix.T
-                own = part["vec_id"].to_numpy()[:, None] == ids
-                scores[own] = -np.inf
-                for q, s in zip(part["vec_id"], scores):
-                    enough = np.flatnonzero(s >= np.partition(s, -k)[-k]) if len(s) > k else np.arange(len(s))
-                    top = enough[np.lexsort((ids[enough], -s[enough]))][:k]
-                    top = top[np.isfinite(s[top])]
-                    out.append(pd.DataFrame({"query_id": q, "vec_id": ids[top], "score": s[top]}))
+                asks = part["vec_id"].to_numpy()
+                scores[asks[:, None] == ids] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+                q, v = np.nonzero((scores >= least) & np.isfinite(scores))
+                order = np.lexsort((ids[v], -scores[q, v], q))
+                q, v = q[order], v[order]
+                top = np.arange(len(q)) - np.searchsorted(q, q) < k
+                q, v = q[top], v[top]
+                out.append(pd.DataFrame({"query_id": asks[q], "vec_id": ids[v], "score": scores[q, v]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     found = (asked.groupBy("list", "block").cogroup(dealt.groupBy("list", "block"))

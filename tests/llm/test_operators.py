@@ -169,6 +169,16 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 20 * 150
 
 
+def test_neighbours_recall_with_many_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(6000, 64)).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id % 100 = 0"), list_size=6).collect()
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+    true = {(100 * q, int(v)) for q, s in enumerate(scores) for v in np.argsort(-s)[:20]}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)
+
+
 def test_quality_model_tells_held_out_texts(spark):
     rng = np.random.default_rng(1)
     word = lambda: "".join(rng.choice(list("etaoinshr"), 5))
