@@ -1,7 +1,8 @@
 """Removing passages that repeat anywhere in a corpus, found with suffix arrays.
 
-A byte goes if it lies in a string of ``LENGTH`` bytes that also starts elsewhere, in
-the same document or another. Strings of that length are dealt by the smallest hash of
+A byte goes if it lies in a string of a given length that also starts elsewhere, in
+the same document or another. The length is in bytes, and can be in words as well: then
+the same search runs over texts in which a short code stands for each word. Strings of that length are dealt by the smallest hash of
 the short strings inside them, so equal ones meet in the same shard:
 
 1. Successive starts with the same smallest hash form a stretch. Only stretches whose
@@ -14,6 +15,7 @@ the short strings inside them, so equal ones meet in the same shard:
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +28,10 @@ from rivulet.llm.corpus import documents, ship_code
 from rivulet.llm.shingles import mix
 from rivulet.llm.suffixes import suffix_array
 
-#: Bytes of a repeated string, and of the short strings whose hashes deal them out.
-LENGTH, GRAM = 400, 32
+#: Bytes of a repeated string, of the short strings whose hashes deal them out, and of a word's code.
+LENGTH, GRAM, CODE = 400, 32, 3
+_GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -48,10 +52,34 @@ def window_hashes(raw: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * inverses[:len(raw) - size + 1])
 
 
-def stretches(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops (exclusive)."""
+    edges = np.flatnonzero(np.diff(_GAP[raw], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def word_codes(raw: np.ndarray) -> str:
+    """``CODE`` ASCII characters for each word, from a hash that leaves out punctuation."""
+    start, stop = word_bounds(raw)
+    before = np.append(0, np.cumsum(~_MARK[raw]))
+    powers, inverses = _powers(1 << max(20, len(raw).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(np.where(_MARK[raw], np.uint64(0), _RANDOM[raw] * powers[before[:-1]])))
+    hashes = mix((sums[stop] - sums[start]) * inverses[before[start]])
+    return (hashes[:, None] >> np.arange(0, 7 * CODE, 7, dtype=np.uint64) & np.uint64(127)).astype(np.uint8).tobytes().decode()
+
+
+def of_words(raw: bytes, ranges) -> list[tuple[int, int]]:
+    """The bytes of the words whose codes lie in the given ranges."""
+    if not len(ranges):
+        return []
+    start, stop = word_bounds(np.frombuffer(raw, np.uint8))
+    return [(int(start[-(-a // CODE)]), int(stop[b // CODE - 1])) for a, b in ranges]
+
+
+def stretches(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First start, stop (exclusive), smallest hash, and how often that hash occurs, for each stretch of starts."""
     least = grams = window_hashes(raw, GRAM)
-    span, width = LENGTH - GRAM + 1, 1
+    span, width = length - GRAM + 1, 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if width < span:
@@ -66,29 +94,29 @@ def stretches(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return first, stop, value, times[place]
 
 
-def repeated_ranges(bodies: list[bytes]) -> list[list[tuple[int, int]]]:
+def repeated_ranges(bodies: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """Byte ranges of each stretch that lie in repeated strings; a stretch holds all bytes of its starts' strings."""
     text = np.frombuffer(b"".join(bodies), np.uint8)
     sizes = np.array([len(b) for b in bodies])
     begins = np.cumsum(sizes) - sizes
     valid = np.zeros(len(text), bool)
     for a, n in zip(begins, sizes):
-        valid[a:a + n - LENGTH + 1] = True
-    order = suffix_array(text, LENGTH)
+        valid[a:a + n - length + 1] = True
+    order = suffix_array(text, length)
     order = order[valid[order]]
-    keys = window_hashes(text, LENGTH)[order]
+    keys = window_hashes(text, length)[order]
     common = keys[1:] == keys[:-1]  # the common prefix of neighbours is long enough
     repeated = np.zeros(len(text), bool)
     repeated[order[1:][common]] = repeated[order[:-1][common]] = True
     starts = np.flatnonzero(repeated)
     owner = np.searchsorted(begins, starts, "right") - 1
-    new = np.append(True, (starts[1:] > starts[:-1] + LENGTH) | (owner[1:] != owner[:-1])) if len(starts) else []
+    new = np.append(True, (starts[1:] > starts[:-1] + length) | (owner[1:] != owner[:-1])) if len(starts) else []
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
     out: list[list[tuple[int, int]]] = [[] for _ in bodies]
     for a, b in zip(first, last):
         k = owner[a]
-        out[k].append((int(starts[a] - begins[k]), int(starts[b] - begins[k]) + LENGTH))
+        out[k].append((int(starts[a] - begins[k]), int(starts[b] - begins[k]) + length))
     return out
 
 
@@ -112,18 +140,12 @@ def inside(raw: bytes, start: int, stop: int) -> tuple[int, int]:
     return start, stop
 
 
-def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes: int = 4 << 20) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, any others) with what repeats and the bytes left of each row.
+def repeats(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Texts with repeated strings of ``length`` bytes: ``_key``, whether all repeats (``_copied``), and ``_ranges``.
 
-    Adds ``removed`` (pairs of start and exclusive stop in UTF-8 bytes, apart and in order) and ``kept``
-    (binary), in place of columns of these names. A cut can split a character, unless ``whole_characters`` leaves
-    the bytes of such characters in. All rows count, repeated ones too. Null and short texts lose nothing. ``shard_bytes`` is the aimed size of what one search sorts.
+    ``docs`` has ``doc_id``, ``text``, its size in bytes ``_size``, and ``_key``, which tells texts apart.
     """
-    spark = docs.sparkSession
-    ship_code(spark)
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.drop("removed", "kept").withColumn("_key", F.xxhash64(text)).withColumn("_size", F.octet_length(text))
-    texts = (docs.where(F.col("_size") >= LENGTH).groupBy("_key")
+    texts = (docs.where(F.col("_size") >= length).groupBy("_key")
              .agg(F.min(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).alias("_one"), F.count("*").alias("copies")))
 
     def find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,12 +153,12 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes
             for at in range(0, len(batch), 200):
                 out = []
                 for key, value in batch.iloc[at:at + 200].itertuples(index=False):
-                    first, stop, least, times = stretches(np.frombuffer(value.encode("utf-8", "replace"), np.uint8))
+                    first, stop, least, times = stretches(np.frombuffer(value.encode("utf-8", "replace"), np.uint8), length)
                     out.append(pd.DataFrame({"_key": key, "first": first, "stop": stop, "least": least.view(np.int64),
                                              "times": times}))
                 yield pd.concat(out)
 
-    found = (docs.where(F.col("_size") >= LENGTH).select("_key", "text")
+    found = (docs.where(F.col("_size") >= length).select("_key", "text")
              .mapInPandas(find_stretches, "_key long, first int, stop int, least long, times int"))
     again = (found.groupBy("least").agg(F.min("_key").alias("a"), F.max("_key").alias("b"), F.max("times").alias("times"))
              .where("a < b or times > 1").select("least"))
@@ -144,7 +166,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes
               .agg(F.collect_set(F.struct("first", "stop", "least")).alias("wanted")))
     whole = F.encode("text", "UTF-8")
     cut = F.transform("wanted", lambda w: F.struct(
-        w.first.alias("first"), w.least.alias("least"), F.substring(whole, w.first + 1, w.stop - w.first + LENGTH - 1).alias("body")))
+        w.first.alias("first"), w.least.alias("least"), F.substring(whole, w.first + 1, w.stop - w.first + length - 1).alias("body")))
     one = texts.join(wanted, "_key")
     pieces = (docs.select("_key", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_one"))
               .join(one.select("_key", "_one", "wanted"), ["_key", "_one"])
@@ -158,7 +180,7 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         ranges = [[(0, len(b))] if w else r
-                  for b, w, r in zip(part["body"], part["whole"], repeated_ranges(part["body"].tolist()))]
+                  for b, w, r in zip(part["body"], part["whole"], repeated_ranges(part["body"].tolist(), length))]
         return pd.DataFrame({"content": part["content"], "least": part["least"], "ranges": ranges})[[bool(r) for r in ranges]]
 
     marks = (bodies.groupBy(F.pmod("least", F.lit(shards)).alias("shard"))
@@ -166,15 +188,45 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes
     placed = pieces.select("_key", "first", "content", "least").join(marks, ["content", "least"]).select(
         "_key", F.explode(F.transform("ranges", lambda r: F.array(r[0] + F.col("first"), r[1] + F.col("first")))).alias("r"))
     ranges = placed.groupBy("_key").agg(F.collect_set("r").alias("_ranges"))
-    lost = texts.join(ranges, "_key", "left").where("copies > 1 or _ranges is not null").select(
+    return texts.join(ranges, "_key", "left").where("copies > 1 or _ranges is not null").select(
         "_key", (F.col("copies") > 1).alias("_copied"), "_ranges")
 
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None, whole_characters: bool = False,
+                    shard_bytes: int = 4 << 20) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, any others) with what repeats and the bytes left of each row.
+
+    What repeats are strings of ``length`` bytes and, if ``words`` is given, also that many words in a row,
+    however short; there, punctuation and the white space between words may differ.
+    Adds ``removed`` (pairs of start and exclusive stop in UTF-8 bytes, apart and in order) and ``kept``
+    (binary), in place of columns of these names. A cut can split a character, unless ``whole_characters`` leaves
+    the bytes of such characters in. All rows count, repeated ones too. Null and short texts lose nothing. ``shard_bytes`` is the aimed size of what one search sorts.
+    """
+    spark = docs.sparkSession
+    ship_code(spark)
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.drop("removed", "kept").withColumn("_key", F.xxhash64(text)).withColumn("_size", F.octet_length(text))
+    lost, none = repeats(docs, length, shard_bytes), F.array().cast("array<array<int>>")
+    if words:
+        @F.pandas_udf("string")
+        def code(texts: pd.Series) -> pd.Series:
+            return pd.Series([word_codes(np.frombuffer(t.encode("utf-8", "replace"), np.uint8)) for t in texts], dtype=object)
+
+        coded = (docs.select("doc_id", "_key", code.asNondeterministic()(text).alias("text"))
+                 .withColumn("_size", F.octet_length("text")))
+        more = repeats(coded, CODE * words, shard_bytes).select(
+            "_key", F.col("_copied").alias("_copied_words"), F.col("_ranges").alias("_words"))
+        lost = lost.join(more, "_key", "full").select(
+            "_key", F.greatest("_copied", "_copied_words").alias("_copied"), "_ranges", "_words")
+    else:
+        lost = lost.withColumn("_words", none)
+
     @F.pandas_udf("removed array<array<int>>, kept binary")
-    def remove(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    def remove(texts: pd.Series, ranges: pd.Series, words: pd.Series) -> pd.DataFrame:
         rows = []
-        for value, found in zip(texts, ranges):
+        for value, found, named in zip(texts, ranges, words):
             raw, at, kept = value.encode("utf-8", "replace"), 0, []
-            found = merged([tuple(r) for r in found])
+            found = merged([*map(tuple, found), *of_words(raw, named)])
             if whole_characters:
                 found = [inside(raw, a, b) for a, b in found]
             for a, b in found:
@@ -184,10 +236,10 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False, shard_bytes
         return pd.DataFrame(rows, columns=["removed", "kept"])
 
     everything = F.array(F.array(F.lit(0), F.col("_size")))
-    gone = F.when(F.col("_copied"), everything).otherwise(F.coalesce("_ranges", F.array().cast("array<array<int>>")))
-    joined = docs.join(lost, "_key", "left").withColumn("_result", remove(text, gone))
+    gone = F.when(F.col("_copied"), everything).otherwise(F.coalesce("_ranges", none))
+    joined = docs.join(lost, "_key", "left").withColumn("_result", remove(text, gone, F.coalesce("_words", none)))
     return (joined.withColumn("removed", F.col("_result.removed")).withColumn("kept", F.col("_result.kept"))
-            .drop("_key", "_size", "_copied", "_ranges", "_result"))
+            .drop("_key", "_size", "_copied", "_ranges", "_words", "_result"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

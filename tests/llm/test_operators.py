@@ -88,6 +88,15 @@ def test_repeated_passages(spark, odd_docs, odd_rows):
     assert by_row(got) == by_row(want)
 
 
+def test_pipeline_takes_out_repeated_passages_of_over_50_words(spark):
+    passage, shorter = (" ".join(f"{letter}{k}" for k in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    docs = spark.createDataFrame([(1, f"One starts. {passage} And ends."), (2, f'Two has "{passage}", too.'),
+                                  (3, f"Three {shorter} stays."), (4, f"Four {shorter} as well.")], "doc_id long, text string")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: "One starts.  And ends.", 2: "Two has  too.", 3: f"Three {shorter} stays.", 4: f"Four {shorter} as well."}
+
+
 def test_token_counts_equal_the_library(odd_docs, odd_rows, tokenizers):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
