@@ -91,12 +91,13 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return found.withColumn("identifier", F.filter("identifier", apart))
 
 
-def trusted_patterns(found: DataFrame, rounds: int = 3, least_seeds: int = 3, confidence: float = 0.7) -> DataFrame:
+def trusted_patterns(found: DataFrame, rounds: int = 3, least_trusted: int = 3, confidence: float = 0.7) -> DataFrame:
     """Patterns whose values are trusted, as one column ``pattern``.
 
     Values found by format have trust 1. In each round a pattern's confidence is the sum of its values'
     trust over their number plus 1, and another value's trust is that of its best pattern. A pattern needs
-    ``least_seeds`` different values found by format and the given confidence in the end.
+    the given confidence in the end, and ``least_trusted`` different values with at least that much trust. These
+    can all be identifiers that other patterns have made trusted.
     """
     spans = lambda column, seed: found.select(F.explode(column).alias("s")).select(
         pattern(F.col("s.before")).alias("pattern"), F.xxhash64("s.found").alias("value"), F.lit(seed).alias("seed"))
@@ -104,13 +105,13 @@ def trusted_patterns(found: DataFrame, rounds: int = 3, least_seeds: int = 3, co
              .groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("trust", F.col("seed")))
     for k in range(rounds):
         patterns = edges.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
-                                                F.sum("seed").alias("seeds"))
+                                                F.count_if(F.col("trust") >= confidence).alias("trusted"))
         if k == rounds - 1:
             break
         best = edges.select("pattern", "value", "seed").join(patterns, "pattern")
         trust = best.groupBy("value").agg(F.greatest(F.max("seed"), F.max("confidence")).alias("trust"))
         edges = edges.select("pattern", "value", "seed").join(trust, "value")
-    return patterns.where((F.col("seeds") >= least_seeds) & (F.col("confidence") >= confidence)).select("pattern")
+    return patterns.where((F.col("trusted") >= least_trusted) & (F.col("confidence") >= confidence)).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -145,6 +145,15 @@ def test_personal_data_and_its_contexts(spark):
     assert got[52] == "card <card> not 4111 1111 1111 1112" and got[53] is None and got[None] == ""
 
 
+def test_identifiers_after_patterns_that_only_identifiers_follow(spark):
+    # Made-up numbers.
+    rows = [(k, f"her customer number +1 (559) 555-38{k:02d} again") for k in range(30)]
+    rows += [(100 + k, f"her customer number AB123456{k:02d} and passport code AB123456{k:02d} too") for k in range(8)]
+    rows += [(200, "his passport code XY98765432 here"), (201, "a random word XY98765433 here")]
+    got = {r.doc_id: r.text for r in contextual_pii.mask(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[200] == "his passport code <identifier> here" and got[201] == rows[-1][1]
+
+
 def test_packing_keeps_copies_and_sources_apart(odd_docs, odd_rows):
     got = packing.pack(odd_docs, F.col("text"), capacity=500, per_source=2).collect()
     assert sum(r.n_bytes for r in got) == sum(len((t or "").encode()) for _, t in odd_rows)
