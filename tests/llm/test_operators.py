@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rivulet.llm import (
-    contextual_pii, jaccard_join, line_rules, neighbours, packing, quality_model, rans, repeated_passages, suffixes,
-    token_counts, token_files, viterbi,
+    contextual_pii, jaccard_join, line_rules, neighbours, packing, piece_codec, quality_model, rans, repeated_passages,
+    suffixes, token_counts, token_files,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -105,12 +105,21 @@ def test_token_counts_equal_the_library(odd_docs, odd_rows, tokenizers):
     assert by_row(got) == by_row((i, len(library.encode(t or ""))) for i, t in odd_rows)
 
 
-def test_viterbi_round_trip(odd_docs, odd_rows, tokenizers):
-    coded = viterbi.encode_documents(odd_docs.sparkSession, odd_docs, os.path.join(tokenizers, "piece_bpe_32k.model"))
+def test_piece_codec_round_trip(odd_docs, odd_rows, tokenizers):
+    coded = piece_codec.encode_documents(odd_docs.sparkSession, odd_docs, os.path.join(tokenizers, "piece_bpe_32k.model"))
     assert by_row(coded.select("doc_id", "decoded").collect()) == by_row(
         (i, (t or "").replace("▁", " ")) for i, t in odd_rows)
 
 
+def test_piece_ids_equal_the_library(odd_docs, odd_rows, tokenizers):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    coded = piece_codec.encode_documents(odd_docs.sparkSession, odd_docs, path).select("doc_id", "ids").collect()
+    assert by_row((r.doc_id, tuple(np.frombuffer(r.ids, "<u4"))) for r in coded) == by_row(
+        (i, tuple(library.encode(t or ""))) for i, t in odd_rows)
+
+
 def test_token_files_round_trip(odd_docs, odd_rows, tokenizers, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
