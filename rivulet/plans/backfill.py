@@ -1,17 +1,20 @@
-"""Batch rebuilds of the event tables from the message archive, and their checks."""
+"""Batch rebuilds of the event tables from the message archive, and their upkeep."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import sinks
 from rivulet.operators.decode import classify_messages, decode
 from rivulet.operators.tables import TABLES, TableSpec, project
-from rivulet.session import scratch_dir
+from rivulet.plans.ingest import load_table
+from rivulet.session import path_exists, scratch_dir, staged
 from rivulet.sources.archive import POSITION, once_per_position, read_messages, read_table
-
-QUARANTINE = "quarantine"
+from rivulet.streaming.flows import QUARANTINE, append_bad
 
 
 def routes(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
@@ -27,44 +30,54 @@ def table_from_messages(messages: DataFrame, topic: str, spec: TableSpec) -> Dat
     return once_per_position(rows).select(*spec.column_names)
 
 
-def quarantine_rows(messages: DataFrame) -> DataFrame:
-    bad = classify_messages(messages).where(F.col("reason").isNotNull())
-    return once_per_position(bad.select(*POSITION, "reason", "value"))
+def decoded_once(messages: DataFrame) -> DataFrame:
+    """All messages with their event columns and ``reason``, each position once, for plans that use them several times.
 
+    They are decoded in one pass into a staged table with a folder for each topic. To drop repeated positions,
+    only the positions are shuffled; the list of those that repeat is short and joined back. Values of good
+    messages are not kept.
+    """
+    spark, path = messages.sparkSession, scratch_dir(messages.sparkSession, "decoded")
+    decoded = classify_messages(messages).drop("key").withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    decoded = decoded.withColumn("_row", F.monotonically_increasing_id())
+    decoded.write.partitionBy("topic").parquet(path)
+    rows = spark.read.schema(decoded.schema).parquet(path)
+    repeated = staged(rows.groupBy(*POSITION).agg(F.min("_row").alias("_first"), F.count("*").alias("_copies")).where(
+        "_copies > 1").drop("_copies"), "repeated-positions")
+    return rows.join(repeated, POSITION, "left").where(F.col("_first").isNull() | (F.col("_row") == F.col("_first"))).drop(
+        "_row", "_first")
+
+
+def write_tables(decoded: DataFrame, topic_tables: list[tuple[str, str]], out_dir: str, batch: str = "batch",
+                 unfinished: bool = False) -> dict[str, str]:
+    """Append messages of :func:`decoded_once` to the tables of their topics, and bad ones to the quarantine table.
+
+    ``batch`` and ``unfinished`` are those of :func:`rivulet.operators.sinks.append_batch`. Returns table name -> path.
+    """
+    paths = {table: f"{out_dir}/{table}" for _, table in topic_tables}
 
-def write_archive(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write all ten tables and the quarantine table under ``out_dir``.
+    def write(route: tuple[str, str]) -> None:
+        topic, table = route
+        good = decoded.where((F.col("topic") == topic) & F.col("reason").isNull())
+        sinks.append_batch(project(good, TABLES[table]), TABLES[table], paths[table], batch, unfinished)
 
-    Each route's job reads only its topic (the topic filter reaches the
-    Parquet scan), so the ten jobs together read the archive about once;
-    the quarantine job reads it once more.  Returns table name -> path.
-    """
-    messages = read_messages(spark, data_dir)
-    paths = {}
-    for topic, table in routes(spark, data_dir):
-        spec = TABLES[table]
-        paths[table] = f"{out_dir}/{table}"
-        sinks.append_by_day(table_from_messages(messages, topic, spec), spec, paths[table], skip_empty=False)
-    paths[QUARANTINE] = f"{out_dir}/{QUARANTINE}"
-    quarantine_rows(messages).sortWithinPartitions("topic").write.mode("append").partitionBy("topic").parquet(
-        paths[QUARANTINE]
-    )
+    with ThreadPoolExecutor(4) as pool:  # the smaller topics share the cluster
+        list(pool.map(write, topic_tables))
+    bad = decoded.where(F.col("reason").isNotNull())
+    append_bad(bad, f"{out_dir}/{QUARANTINE}", batch, unfinished)
     return paths
 
 
+def write_archive(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write all ten tables and the quarantine table under ``out_dir``; returns table name -> path."""
+    return write_tables(decoded_once(read_messages(spark, data_dir)), routes(spark, data_dir), out_dir)
+
+
 def table_day_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(target_table, dt, rows) of written tables."""
-    parts = []
-    for table, path in paths.items():
-        if table == QUARANTINE:
-            continue
-        df = sinks.read_table(spark, TABLES[table], path)
-        parts.append(df.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("target_table"), "dt", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(target_table, dt, rows) of written tables. A table that no row has reached has no folder and no days."""
+    parts = [sinks.read_table(spark, TABLES[table], path).groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(table).alias("target_table"), "dt", "rows") for table, path in paths.items() if path_exists(spark, path)]
+    return reduce(DataFrame.unionAll, parts, spark.createDataFrame([], "target_table string, dt string, rows long"))
 
 
 def backfill_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,12 +100,11 @@ def reconcile_log_with_tables(spark: SparkSession, data_dir: str, out_dir: str |
     paths = write_archive(spark, data_dir, out_dir)
     positions = read_messages(spark, data_dir).select(*POSITION).distinct().groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"))
-    written = None
-    for topic, table in routes(spark, data_dir):
-        n = sinks.read_table(spark, TABLES[table], paths[table]).agg(F.count(F.lit(1)).alias("written")).select(
-            F.lit(topic).alias("topic"), "written")
-        written = n if written is None else written.unionByName(n)
-    quarantined = spark.read.parquet(paths[QUARANTINE]).groupBy("topic").agg(F.count(F.lit(1)).alias("quarantined"))
+    tables = spark.createDataFrame(routes(spark, data_dir), "topic string, target_table string")
+    written = table_day_counts(spark, paths).join(tables, "target_table").groupBy("topic").agg(F.sum("rows").alias("written"))
+    quarantined = spark.createDataFrame([], "topic string, quarantined long")
+    if path_exists(spark, f"{out_dir}/{QUARANTINE}"):
+        quarantined = spark.read.parquet(f"{out_dir}/{QUARANTINE}").groupBy("topic").agg(F.count(F.lit(1)).alias("quarantined"))
     return positions.join(written, "topic", "left").join(quarantined, "topic", "left").select(
         "topic", "messages",
         F.coalesce("written", F.lit(0)).cast("bigint").alias("written"),
@@ -105,8 +117,9 @@ def check_table_schemas(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_dir(spark, "schemas")
     paths = write_archive(spark, data_dir, out_dir)
     rows = []
-    for table, spec in TABLES.items():
-        rows.extend(sinks.check_schema(spark, spec, paths[table]))
+    for table, path in paths.items():
+        if path_exists(spark, path):
+            rows.extend(sinks.check_schema(spark, TABLES[table], path))
     return spark.createDataFrame(rows, "table string, position int, column string, type string")
 
 
@@ -128,10 +141,44 @@ def rebuild_day_partition(spark: SparkSession, data_dir: str, table: str = "sear
     return sinks.read_table(spark, spec, path).groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def compact_day_partitions(spark: SparkSession, table_path: str, table: str = "page_views",
-                           target_bytes: int = 128 << 20) -> DataFrame:
+def compact_day_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the page views file by file, as a stream does, and compact the table; rows per day and event afterwards."""
+    out_dir = out_dir or scratch_dir(spark, "compact")
+    load_table(spark, data_dir, "page_views", out_dir, max_files_per_trigger=1)
+    return compact_table(spark, f"{out_dir}/tables/page_views")
+
+
+def compact_table(spark: SparkSession, table_path: str, table: str = "page_views", target_bytes: int = 128 << 20) -> DataFrame:
     """Compact every partition of a written table in place; return rows per partition afterwards."""
     spec = TABLES[table]
     sinks.compact_partitions(spark, spec, table_path, target_bytes)
     return sinks.read_table(spark, spec, table_path).groupBy(*spec.partition_columns).agg(
         F.count(F.lit(1)).alias("rows"))
+
+
+def purge_bot_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all tables from the archive, then delete the rows of visitors reviewed as bots.
+
+    Returns the rows before, deleted and left for every (table, day). Tables without a visitor id stay whole.
+    """
+    out_dir = out_dir or scratch_dir(spark, "purge")
+    bots = read_table(spark, data_dir, "visitor_labels").where("is_bot").select("vid")
+    paths = {t: p for t, p in write_archive(spark, data_dir, out_dir).items() if path_exists(spark, p)}
+    return purge_visitors(spark, paths, bots)
+
+
+def purge_visitors(spark: SparkSession, paths: dict[str, str], visitors: DataFrame) -> DataFrame:
+    """Delete all rows of some visitors from written tables; rows before, deleted and left by table and day."""
+    before = staged(table_day_counts(spark, paths), "rows-before")
+    deleted = [spark.createDataFrame([], "target_table string, dt string, deleted long")]
+    for table, path in paths.items():
+        if "vid" in TABLES[table].column_names:
+            counts = sinks.delete_rows(spark, TABLES[table], path, "vid", visitors)
+            deleted.append(counts.groupBy("dt").agg(F.sum("deleted").alias("deleted")).select(
+                F.lit(table).alias("target_table"), "dt", "deleted"))
+    columns = lambda df, name: df.select("target_table", "dt", *[
+        (F.col(name) if n == name else F.lit(0)).cast("long").alias(n) for n in ("rows", "deleted", "after")])
+    after = table_day_counts(spark, paths).withColumnRenamed("rows", "after")
+    parts = [columns(before, "rows"), columns(reduce(DataFrame.unionAll, deleted), "deleted"), columns(after, "after")]
+    return reduce(DataFrame.unionAll, parts).groupBy("target_table", "dt").agg(
+        F.sum("rows").alias("rows_before"), F.sum("deleted").alias("rows_deleted"), F.sum("after").alias("rows_after"))

@@ -68,22 +68,19 @@ def event_rows(spark: SparkSession, data_dir: str, columns: list, topics=None) -
     return once_per_position(decode(messages).select(*POSITION, *extra))
 
 
-def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None, **shop: str) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None, **options) -> DataFrame:
     """Load one topic's messages into its table and return the table.
 
     The route appends good rows to their days, diverts bad messages to the quarantine table, and records the
     offsets after the write.  With the ``out_dir`` of an earlier run it goes on where that one stopped.
-    ``shop`` may set the ``domain``, ``partner`` and time ``zone`` of another shop.
+    ``options`` are those of :func:`rivulet.streaming.flows.start_routes`.
     """
     out_dir = out_dir or scratch_dir(spark, f"load-{table}")
-    for query in flows.start_routes(spark, data_dir, [(TABLES[table].topic, table)], f"{out_dir}/tables",
-                                    f"{out_dir}/checkpoints", **shop):
-        query.awaitTermination()
+    flows.finish(flows.start_routes(spark, data_dir, [(TABLES[table].topic, table)], f"{out_dir}/tables",
+                                    f"{out_dir}/checkpoints", **options))
     if not path_exists(spark, f"{out_dir}/tables/{table}"):
         return spark.createDataFrame([], TABLES[table].schema)  # no message has reached this table
-    rows = flows.read_stream_table(spark, table, f"{out_dir}/tables")
-    # An event named '' lies in the same partition folder as one without a name; the name tells them apart.
-    return rows.withColumn("event", F.col("name")) if "event" in rows.columns else rows
+    return flows.read_stream_table(spark, table, f"{out_dir}/tables")
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import scratch_dir
@@ -57,6 +57,40 @@ def batch_end_offsets(batch: DataFrame, group_id: str = DEFAULT_GROUP) -> DataFr
     )
 
 
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of offsets (``start``, exclusive ``stop``) per partition, with those that touch or overlap made one."""
+    w = Window.partitionBy(*PARTITION_KEY).orderBy("start", "stop")
+    before = F.max("stop").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(before >= F.col("start"), 0).otherwise(1)
+    numbered = ranges.withColumn("_apart", apart).withColumn("_range", F.sum("_apart").over(w))
+    return numbered.groupBy(*PARTITION_KEY, "_range").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("_range")
+
+
+def offset_ranges(messages: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """The offsets of some messages as ranges without a gap, per partition.
+
+    Offsets are put in order within blocks, so that a busy partition is dealt to many tasks; its pieces, one for
+    each block and gap, are merged afterwards.
+    """
+    offsets = messages.select(*PARTITION_KEY, "offset").distinct().withColumn("_block", F.floor(F.col("offset") / block))
+    place = F.row_number().over(Window.partitionBy(*PARTITION_KEY, "_block").orderBy("offset"))
+    pieces = offsets.withColumn("_run", F.col("offset") - place).groupBy(*PARTITION_KEY, "_block", "_run").agg(
+        F.min("offset").alias("start"), (F.max("offset") + 1).alias("stop"))
+    return merged_ranges(pieces.select(*PARTITION_KEY, "start", "stop"))
+
+
+def outside_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages whose offset is in none of the ranges. While offsets ascend, no range is near and nothing is joined."""
+    low, high = messages.agg(F.min("offset"), F.max("offset")).first()
+    near = ranges.where((F.col("stop") > low) & (F.col("start") <= high)).select(
+        *[F.col(c).alias(f"_{c}") for c in PARTITION_KEY], "start", "stop")
+    if low is None or near.isEmpty():
+        return messages
+    inside = ((F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+              & (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("stop")))
+    return messages.join(near, inside, "left_anti")
+
+
 def starting_offsets_json(starts: DataFrame) -> str:
     """Spark's Kafka ``startingOffsets`` JSON for a start table (one row per partition)."""
     spec: dict = {}

@@ -5,19 +5,26 @@ checkpoint.  Every micro-batch goes through ``foreachBatch``:
 
 1. positions that another batch has written are skipped, so an overlapping
    input cannot write a position twice, in whatever order offsets arrive;
-2. good rows are written into the table's day partitions under a trailing
-   ``batch_id`` folder with *dynamic partition overwrite*, so re-running a
-   batch after a crash replaces exactly what its first attempt wrote;
-3. bad messages go to the quarantine table the same way;
-4. only then the batch's positions and the ledger rows (exclusive end offset
-   per Kafka partition) are written, also keyed by ``batch_id``.
-
-An empty batch writes nothing.  Late rows are appended to their own (old)
-day; nothing is dropped by a watermark.
+2. good rows are appended to the table's day partitions, marked with the batch;
+3. bad messages are appended to the quarantine table, or stop the route;
+4. only then the written positions and the ledger rows (exclusive end offset
+   per Kafka partition) are recorded.
+
+Only the first batch after a start can be one that was stopped half-way. It
+appends the rows that its first attempt has not written.  An empty batch
+writes nothing.  Late rows are appended to their own (old) day; nothing is
+dropped by a watermark.
+
+Written positions are kept as ranges of offsets without a gap, one set for each
+route. Batches write it to two folders in turn, so its size and the number
+of folders grow neither with messages nor with batches.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +33,19 @@ from rivulet.operators.decode import classify_messages
 from rivulet.operators.tables import TABLES, TableSpec, project
 from rivulet.session import path_exists
 from rivulet.sources.archive import POSITION, once_per_position, stream_messages
-from rivulet.sources.offsets import DEFAULT_GROUP, batch_end_offsets
+from rivulet.sources.offsets import DEFAULT_GROUP, batch_end_offsets, merged_ranges, offset_ranges, outside_ranges
 
-BATCH_COL = "batch_id"
 QUARANTINE = "quarantine"
 LEDGER = "offset_ledger"
-WRITTEN = "written_positions"
-
+WRITTEN = "written_ranges"
+FAILED = "failed_messages"
+POSITION_AND_REASON = "topic string, partition int, offset long, reason string"
+_RANGES = "topic string, partition int, start long, stop long, number long, batch_id string"
+_BAD = "topic string, partition int, offset long, reason string, value binary, batch_id string"
 
-def _without_written(batch: DataFrame, path: str, topic: str, tag: str) -> DataFrame:
-    """The rows of a batch at positions that no other batch has written.
 
-    Only positions within the batch's range of offsets are read, which is next to none while offsets ascend.
-    """
-    spark = batch.sparkSession
-    if not path_exists(spark, path):
-        return batch
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-    written = spark.read.schema("partition int, offset long, topic string, batch_id string").parquet(path).where(
-        (F.col("topic") == topic) & (F.col(BATCH_COL) != tag) & F.col("offset").between(low, high))
-    return batch.join(written.select(*POSITION), POSITION, "left_anti")
+class RejectedMessage(ValueError):
+    """A message cannot be decoded and its route has no quarantine."""
 
 
 def _batch_tag(spark: SparkSession, batch_id: int) -> str:
@@ -53,70 +53,139 @@ def _batch_tag(spark: SparkSession, batch_id: int) -> str:
     return f"{query_id}-{batch_id:012d}"
 
 
+def written_ranges(spark: SparkSession, path: str) -> tuple[DataFrame, int, str | None]:
+    """The ranges of offsets that a route has written, the number of batches that wrote them, and the last batch."""
+    folders = [f"{path}/{k}" for k in (0, 1) if path_exists(spark, f"{path}/{k}")]
+    if not folders:
+        return spark.createDataFrame([], _RANGES), 0, None
+    ranges = spark.read.schema(_RANGES).parquet(*folders)
+    last = ranges.orderBy(F.desc("number")).select("number", "batch_id").first()
+    return (ranges.where(F.col("number") == last.number), last.number, last.batch_id) if last else (ranges, 0, None)
+
+
+def record_ranges(path: str, ranges: DataFrame, number: int, batch: str) -> None:
+    """Keep ``ranges`` as the state after batch ``number``. The state before it stays in the other folder."""
+    (ranges.withColumn("number", F.lit(number).cast("long")).withColumn("batch_id", F.lit(batch))
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/{number % 2}"))
+
+
+def append_bad(bad: DataFrame, path: str, batch: str, unfinished: bool) -> None:
+    """Append rejected messages (position, reason and value) to a quarantine table, each once."""
+    if unfinished and path_exists(bad.sparkSession, path):
+        done = bad.sparkSession.read.schema(_BAD).parquet(path).where(F.col("batch_id") == batch)
+        bad = bad.join(done.select(*POSITION), POSITION, "left_anti")
+    if not bad.isEmpty():
+        (bad.select(*POSITION, "reason", "value").withColumn("batch_id", F.lit(batch))
+         .write.mode("append").partitionBy("topic").parquet(path))
+
+
+def _stop_at(bad: DataFrame, path: str) -> None:
+    """Report the first of some rejected messages in the table of failures and stop; go on if there are none."""
+    first = bad.select(*POSITION, "reason").orderBy(*POSITION).limit(1).collect()
+    if first:
+        bad.sparkSession.createDataFrame(first, POSITION_AND_REASON).coalesce(
+            1).write.mode("append").parquet(path)
+        raise RejectedMessage("{topic}, partition {partition}, offset {offset}: {reason}".format(**first[0].asDict()))
+
+
 def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFAULT_GROUP, zone: str = "UTC",
-                 **shop: str):
-    """The ``foreachBatch`` function of one route; ``shop`` may name another ``domain`` and ``partner``."""
-    table_path = f"{out_dir}/{spec.name}"
-    quarantine_path = f"{out_dir}/{QUARANTINE}"
-    ledger_path = f"{out_dir}/{LEDGER}"
-    written_path = f"{out_dir}/{WRITTEN}"
+                 on_error: str = "quarantine", **shop: str):
+    """The ``foreachBatch`` function of one route; ``shop`` may name another ``domain`` and ``partner``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    With ``on_error="fail"`` a rejected message stops the route: its batch writes nothing, and a new start meets
+    the message again.
+    """
+    ranges_path, ledger_path = f"{out_dir}/{WRITTEN}/{spec.name}", f"{out_dir}/{LEDGER}"
+    unfinished = True  # until a batch has gone through, it may be the second attempt at one
+
+    def write_new(batch: DataFrame, tag: str) -> None:
         spark = batch.sparkSession
-        cached = batch = batch.where(F.col("topic") == topic).persist()
+        ranges, number, last = written_ranges(spark, ranges_path)
+        if last == tag:
+            return  # stopped after its rows were written
+        new = outside_ranges(batch, ranges)
+        classified = classify_messages(new, zone).persist()
         try:
-            if batch.isEmpty():
-                return
-            tag = _batch_tag(spark, batch_id)
-            batch = _without_written(batch, written_path, topic, tag)
-            if batch.isEmpty():
-                return
-            classified = classify_messages(batch, zone).persist()
-            good = classified.where(F.col("reason").isNull())
-            rows = once_per_position(project(good, spec, keep=POSITION, **shop)).select(*spec.column_names)
-            rows = sinks.conform_schema(rows, spec).withColumn(BATCH_COL, F.lit(tag))
-            (rows.sortWithinPartitions(*spec.partition_columns).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partition_columns, BATCH_COL)
-             .parquet(table_path))
             bad = once_per_position(classified.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "value"))
-            if not bad.isEmpty():
-                (bad.withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(quarantine_path))
-            (batch.select(*POSITION).distinct().withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(written_path))
-            ledger = batch_end_offsets(batch, group_id).withColumn("committed_at", F.current_timestamp())
-            (ledger.withColumn(BATCH_COL, F.lit(tag)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("topic", BATCH_COL).parquet(ledger_path))
+            if on_error == "fail":
+                _stop_at(bad, f"{out_dir}/{FAILED}")
+            good = project(classified.where(F.col("reason").isNull()), spec, keep=POSITION, **shop)
+            sinks.append_batch(once_per_position(good).select(*spec.column_names), spec, f"{out_dir}/{spec.name}", tag,
+                               unfinished)
+            append_bad(bad, f"{out_dir}/{QUARANTINE}", tag, unfinished)
+            record_ranges(ranges_path, merged_ranges(ranges.select("topic", "partition", "start", "stop").unionByName(
+                offset_ranges(new))), number + 1, tag)
+        finally:
             classified.unpersist()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal unfinished
+        spark, tag = batch.sparkSession, _batch_tag(batch.sparkSession, batch_id)
+        batch = batch.where(F.col("topic") == topic).persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_new(batch, tag)
+            ends = batch_end_offsets(batch, group_id).withColumn("committed_at", F.current_timestamp())
+            recorded = unfinished and path_exists(spark, ledger_path) and not spark.read.schema(
+                "batch_id string").parquet(ledger_path).where(F.col("batch_id") == tag).isEmpty()
+            if not recorded:
+                ends.withColumn("batch_id", F.lit(tag)).write.mode("append").parquet(ledger_path)
+            unfinished = False
+        except Exception:
+            unfinished = True
+            raise
         finally:
-            cached.unpersist()
+            batch.unpersist()
 
     return write
 
 
 def start_routes(spark: SparkSession, source: str | DataFrame, routes: list[tuple[str, str]], out_dir: str,
                  checkpoint_root: str, trigger: dict | None = None, group_id: str = DEFAULT_GROUP,
-                 max_files_per_trigger: int | None = None, **shop: str):
+                 max_files_per_trigger: int | None = None, **options):
     """Start one streaming query per (topic, table) route; returns the query handles.
 
     ``source`` is a folder of message files (or a streaming DataFrame with the
     message columns, e.g. from Kafka).  ``trigger`` is passed to
-    ``DataStreamWriter.trigger`` (default: ``availableNow``).  ``shop`` may set
-    the ``domain``, ``partner`` and time ``zone`` of another shop.
+    ``DataStreamWriter.trigger`` (default: ``availableNow``).  ``options`` go to
+    :func:`route_writer`: ``on_error``, and the ``domain``, ``partner`` and time
+    ``zone`` of another shop.
     """
     trigger = trigger or {"availableNow": True}
     queries = []
     for topic, table in routes:
+        sinks.finish_replacements(spark, TABLES[table], f"{out_dir}/{table}")
         stream = source if isinstance(source, DataFrame) else stream_messages(spark, source, max_files_per_trigger)
         stream = stream.where(F.col("topic") == topic)
-        q = (stream.writeStream.foreachBatch(route_writer(TABLES[table], topic, out_dir, group_id, **shop))
+        q = (stream.writeStream.foreachBatch(route_writer(TABLES[table], topic, out_dir, group_id, **options))
              .option("checkpointLocation", f"{checkpoint_root}/{table}")
              .queryName(f"route_{table}").trigger(**trigger).start())
         queries.append(q)
     return queries
 
 
+def ended(queries: list, poll_seconds: float = 0.2) -> Iterator[tuple]:
+    """Each query with its error (None if it finished) as soon as it ends, whichever is first.
+
+    A route that fails is reported at once, while the others go on.
+    """
+    running = list(queries)
+    while running:
+        for query in [q for q in running if not q.isActive]:
+            running.remove(query)
+            yield query, query.exception()
+        if running:
+            time.sleep(poll_seconds)
+
+
+def finish(queries: list) -> None:
+    """Wait for all queries, then raise the first error, if any."""
+    errors = [error for _, error in ended(queries) if error]
+    if errors:
+        raise errors[0]
+
+
 def read_stream_table(spark: SparkSession, table: str, out_dir: str) -> DataFrame:
     """A table written by the streaming flows, with its declared columns."""
-    spec = TABLES[table]
-    return sinks.read_table(spark, spec, f"{out_dir}/{table}").select(*spec.column_names)
+    return sinks.read_table(spark, TABLES[table], f"{out_dir}/{table}")

@@ -139,9 +139,14 @@ def test_ledger_resumes_after_the_recorded_batch(spark, odd, scratch):
 
 
 def test_paced_batches_keep_the_rate_and_every_message(spark, odd, scratch):
-    rows = streaming_jobs.paced_ingest(spark, odd, scratch, records_per_second=2, batch_seconds=5).collect()
-    assert max(r.messages for r in rows) <= 10
+    total = {(r.target_table, r.dt): r.rows for r in backfill.backfill_archive(spark, odd, f"{scratch}/whole").collect()}
+    rows = streaming_jobs.paced_ingest(spark, odd, scratch, records_per_second=20, batch_seconds=4).collect()
+    assert max(r.messages for r in rows) <= 80
     assert sum(r.messages for r in rows) == read_messages(spark, odd).select("topic", "partition", "offset").distinct().count()
+    starts = sorted({r.started_at for r in rows})
+    assert len(starts) > 1 and all((b - a).total_seconds() > 3 for a, b in zip(starts, starts[1:]))
+    paths = {table: f"{scratch}/tables/{table}" for table in TABLES}
+    assert {(r.target_table, r.dt): r.rows for r in backfill.table_day_counts(spark, paths).collect()} == total
 
 
 def test_compaction_reaches_partitions_with_odd_names(spark, scratch):
@@ -153,7 +158,7 @@ def test_compaction_reaches_partitions_with_odd_names(spark, scratch):
         rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in spec.schema.fields])
         sinks.append_by_day(rows, spec, path)
-    got = {r.event: r.rows for r in backfill.compact_day_partitions(spark, path).collect()}
+    got = {r.event: r.rows for r in backfill.compact_table(spark, path).collect()}
     assert got == {e: 15 for e in events}
     assert {r.files for r in sinks.partition_file_stats(spark, spec, path).collect()} == {1}
 
