@@ -40,7 +40,8 @@ def least_overlap(size: int) -> int:
 def wide_prefix(found: np.ndarray) -> tuple[np.ndarray, int]:
     """The smallest hashes of a set, and how many of them each linked set has among its own smallest."""
     least = least_overlap(len(found))
-    return found[:len(found) - least + max(1, len(found) // 4)], max(1, least // 4)  # linked sets can be smaller
+    part = found[:len(found) - least + max(1, len(found) // 4)].copy()  # a view would keep the whole set in memory
+    return part, max(1, least // 4)  # linked sets can be smaller
 
 
 class InvertedLists:
@@ -107,6 +108,23 @@ def _set_ids(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, int]]:
                             if len(found) else 0)
 
 
+#: Documents and characters of text that are packed together, which bounds the memory of a task.
+MOST_TEXTS, MOST_CHARACTERS = 4000, 8 << 20
+
+
+def text_slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Cuts a batch into parts of a bounded number of texts and characters; a longer text is a part of its own."""
+    size = batch["text"].str.len().to_numpy()
+    first = held = 0
+    for k, n in enumerate(size):
+        if k > first and (k - first == MOST_TEXTS or held + n > MOST_CHARACTERS):
+            yield batch.iloc[first:k]
+            first, held = k, 0
+        held += n
+    if len(batch):
+        yield batch.iloc[first:]
+
+
 def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
@@ -133,9 +151,9 @@ def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 4000):
+            for some in text_slices(batch):
                 sets = {}
-                for _, found, set_id in _set_ids(batch.iloc[at:at + 4000]):
+                for _, found, set_id in _set_ids(some):
                     if len(found):
                         sets[set_id] = wide_prefix(found)
                 if not sets:
@@ -221,19 +239,21 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(len(s), _signed(i)) for _, s, i in _set_ids(batch)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "n_shingles": [n for n, _ in found],
-                                "set_id": [i for _, i in found]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "text_key": batch["text_key"],
+                                "n_shingles": [n for n, _ in found], "set_id": [i for _, i in found]})
 
     path = scratch_dir(spark, "shingle-classes")
-    docs.mapInPandas(measure, "doc_id long, n_shingles long, set_id long").write.parquet(path)
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed.mapInPandas(measure, "doc_id long, text_key long, n_shingles long, set_id long").write.parquet(path)
     rows = spark.read.parquet(path)
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    known = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("known")
+    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min(F.struct(known, "text_key")).alias("one"))  # the text that stands for the class
 
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // 20000)
     likely, common = shared_counts(docs, buckets)
     common = share(spark, common)
-    known = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id")
-    chosen = classes.join(likely, "set_id").select(known)
+    chosen = classes.join(likely, "set_id").select("one.*")
 
     def prefix(found: np.ndarray) -> np.ndarray:
         """Linked sets share one of these: the first hashes of a set in an order that all sets follow."""
@@ -248,7 +268,7 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
             yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
 
     sets_path = scratch_dir(spark, "shingle-sets")
-    (docs.select(known, "text").join(chosen, "doc_id").mapInPandas(collect_sets, "set_id long, hashes binary, prefix array<long>")
+    (keyed.select(known, "text_key", "text").join(chosen, ["known", "text_key"]).mapInPandas(collect_sets, "set_id long, hashes binary, prefix array<long>")
      .write.parquet(sets_path))
     sets = spark.read.parquet(sets_path)
     postings = sets.select("set_id", F.explode("prefix").alias("hash"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -65,14 +66,21 @@ class WordEncoder:
     def forget(self) -> None:
         self.words, self.parts = Numbers(), Numbers()
         self.cores, self.tails = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.pool, self.stops = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.pool = np.empty(0, np.uint32)  # ids of all parts, and where each part's ids start and how many they are
+        self.first, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def cut(self, word: str) -> tuple[str, str]:
-        """Core and punctuation of a word. A capital sigma stays: Python looks at its neighbours."""
+        """Core and punctuation of a word. Capital sigma and dotted I stay: their small forms depend on what is beside them.
+
+        The tokenizer takes marks and the punctuation after them together, so a core has to end in a letter, as the
+        tokenizer sees it: composed and in lower case.
+        """
+        if word.isalpha() and word.isascii():
+            return word.lower(), ""
         core = word.rstrip(self.PUNCTUATION)
-        if not core or not (core.isascii() or core[-1].isalpha()) or core[-1] == "'":
+        if not core or core[-1] == "'" or not (core.isascii() or normalize("NFC", core).lower()[-1].isalpha()):
             core = word
-        return core if "Σ" in core else core.lower(), word[len(core):]
+        return core if "Σ" in core or "İ" in core else core.lower(), word[len(core):]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
@@ -84,18 +92,20 @@ class WordEncoder:
         pairs = [(self.parts[a], self.parts[b]) for a, b in map(self.cut, new)]
         cores, tails = np.array(pairs, np.int64).reshape(-1, 2).T
         self.cores, self.tails = np.append(self.cores, cores), np.append(self.tails, tails)
-        parts = self.parts.keys_in_order[len(self.stops) - 1:]
-        plain = [p for p in parts if p.isalpha()]
-        joined = self.ids([" ".join(plain)])[0]
+        parts = self.parts.keys_in_order[len(self.first):]
+        plain = np.fromiter(map(str.isalpha, parts), bool, len(parts))
+        joined = self.ids([" ".join(compress(parts, plain))])[0]
         ends = np.flatnonzero(self.ends_word[joined]) + 1
-        if len(ends) == len(plain):
-            cut = iter(np.split(joined, ends[:-1]) if plain else [])
-            others = iter(self.ids([p for p in parts if not p.isalpha()]))
-            found = [next(cut) if p.isalpha() else next(others) for p in parts]
-        else:
-            found = self.ids(parts)
-        self.pool = np.concatenate([self.pool, *found])
-        self.stops = np.append(self.stops, self.stops[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
+        if len(ends) != plain.sum():
+            plain[:], joined, ends = False, joined[:0], ends[:0]
+        others = self.ids(list(compress(parts, ~plain)))
+        size = np.empty(len(parts), np.int64)
+        size[plain], size[~plain] = np.diff(ends, prepend=0), [len(o) for o in others]
+        first = np.empty(len(parts), np.int64)
+        first[plain] = ends - size[plain]
+        first[~plain] = len(joined) + np.cumsum(size[~plain]) - size[~plain]
+        self.first, self.size = np.append(self.first, first + len(self.pool)), np.append(self.size, size)
+        self.pool = np.concatenate([self.pool, joined, *others])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -108,7 +118,7 @@ class WordEncoder:
             self.learn()
         word = np.fromiter(chain.from_iterable(numbers), np.int64, sum(map(len, numbers)))
         part = np.stack([self.cores[word], self.tails[word]], axis=1).ravel()
-        first, size = self.stops[part], self.stops[part + 1] - self.stops[part]
+        first, size = self.first[part], self.size[part]
         ends = np.cumsum(size)
         ids = self.pool[np.arange(size.sum()) + np.repeat(first - ends + size, size)]
         stop = np.append(0, ends)[2 * np.cumsum([len(n) for n in numbers])]
@@ -157,9 +167,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         if coded:
             yield pd.DataFrame([shard(part, number, doc_ids, coded)])
 
+    # Texts under one id are put in order of a hash, so that many of them are dealt to many tasks.
     ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                           F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+                           F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("key"))
+               .repartitionByRange("doc_id", "key").sortWithinPartitions("doc_id", "key").drop("key"))
     ordered.mapInPandas(run, SHARDS).write.parquet(path)
 
 
