@@ -29,7 +29,8 @@ class SchemaMismatch(ValueError):
     """A batch or a written table does not have a table's declared columns."""
 
 
-def _require_columns(name: str, found: list[str], expected: list[str]) -> None:
+def require_columns(name: str, found: list[str], expected: list[str]) -> None:
+    """Raise unless a table has exactly the expected columns, in any order."""
     missing = [c for c in expected if c not in found]
     extra = [c for c in found if c not in expected]
     if missing or extra:
@@ -42,7 +43,7 @@ def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     A missing or extra column is an error; nothing is filled with nulls and
     nothing is bound by position.
     """
-    _require_columns(spec.name, df.columns, spec.column_names)
+    require_columns(spec.name, df.columns, spec.column_names)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
@@ -91,7 +92,7 @@ def insert_into_table(df: DataFrame, spec: TableSpec, table: str) -> None:
     an extra column is an error, and nothing is written.
     """
     spark = df.sparkSession
-    _require_columns(table, spark.table(table).columns, spec.column_names)
+    require_columns(table, spark.table(table).columns, spec.column_names)
     view = f"rows_of_{spec.name}_{uuid.uuid4().hex}"
     conform_schema(df, spec).createOrReplaceTempView(view)
     try:

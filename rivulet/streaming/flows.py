@@ -69,22 +69,34 @@ def record_ranges(path: str, ranges: DataFrame, number: int, batch: str) -> None
      .coalesce(1).write.mode("overwrite").parquet(f"{path}/{number % 2}"))
 
 
-def append_bad(bad: DataFrame, path: str, batch: str, unfinished: bool) -> None:
-    """Append rejected messages (position, reason and value) to a quarantine table, each once."""
+def append_topic(rows: DataFrame, path: str, topic: str) -> None:
+    """Append rows of one topic to a table that is partitioned by topic.
+
+    Routes write to such tables at the same time. Two jobs that append to one folder remove each other's temporary
+    files, so each route appends to the folder of its topic.
+    """
+    rows.drop("topic").write.mode("append").parquet(f"{path}/topic={topic}")
+
+
+def append_bad(bad: DataFrame, path: str, batch: str, unfinished: bool, topic: str | None = None) -> None:
+    """Append rejected messages (position, reason and value) of one or all topics to a quarantine table, each once."""
     if unfinished and path_exists(bad.sparkSession, path):
         done = bad.sparkSession.read.schema(_BAD).parquet(path).where(F.col("batch_id") == batch)
         bad = bad.join(done.select(*POSITION), POSITION, "left_anti")
-    if not bad.isEmpty():
-        (bad.select(*POSITION, "reason", "value").withColumn("batch_id", F.lit(batch))
-         .write.mode("append").partitionBy("topic").parquet(path))
+    if bad.isEmpty():
+        return
+    bad = bad.select(*POSITION, "reason", "value").withColumn("batch_id", F.lit(batch))
+    if topic:
+        append_topic(bad, path, topic)
+    else:
+        bad.write.mode("append").partitionBy("topic").parquet(path)
 
 
-def _stop_at(bad: DataFrame, path: str) -> None:
+def _stop_at(bad: DataFrame, path: str, topic: str) -> None:
     """Report the first of some rejected messages in the table of failures and stop; go on if there are none."""
     first = bad.select(*POSITION, "reason").orderBy(*POSITION).limit(1).collect()
     if first:
-        bad.sparkSession.createDataFrame(first, POSITION_AND_REASON).coalesce(
-            1).write.mode("append").parquet(path)
+        append_topic(bad.sparkSession.createDataFrame(first, POSITION_AND_REASON).coalesce(1), path, topic)
         raise RejectedMessage("{topic}, partition {partition}, offset {offset}: {reason}".format(**first[0].asDict()))
 
 
@@ -108,11 +120,11 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
         try:
             bad = once_per_position(classified.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "value"))
             if on_error == "fail":
-                _stop_at(bad, f"{out_dir}/{FAILED}")
+                _stop_at(bad, f"{out_dir}/{FAILED}", topic)
             good = project(classified.where(F.col("reason").isNull()), spec, keep=POSITION, **shop)
             sinks.append_batch(once_per_position(good).select(*spec.column_names), spec, f"{out_dir}/{spec.name}", tag,
                                unfinished)
-            append_bad(bad, f"{out_dir}/{QUARANTINE}", tag, unfinished)
+            append_bad(bad, f"{out_dir}/{QUARANTINE}", tag, unfinished, topic)
             record_ranges(ranges_path, merged_ranges(ranges.select("topic", "partition", "start", "stop").unionByName(
                 offset_ranges(new))), number + 1, tag)
         finally:
@@ -127,10 +139,11 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
                 return
             write_new(batch, tag)
             ends = batch_end_offsets(batch, group_id).withColumn("committed_at", F.current_timestamp())
-            recorded = unfinished and path_exists(spark, ledger_path) and not spark.read.schema(
-                "batch_id string").parquet(ledger_path).where(F.col("batch_id") == tag).isEmpty()
+            own = f"{ledger_path}/topic={topic}"
+            recorded = unfinished and path_exists(spark, own) and not spark.read.schema("batch_id string").parquet(
+                own).where(F.col("batch_id") == tag).isEmpty()
             if not recorded:
-                ends.withColumn("batch_id", F.lit(tag)).write.mode("append").parquet(ledger_path)
+                append_topic(ends.withColumn("batch_id", F.lit(tag)), ledger_path, topic)
             unfinished = False
         except Exception:
             unfinished = True
