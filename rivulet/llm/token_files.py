@@ -70,17 +70,15 @@ class WordEncoder:
         self.first, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def cut(self, word: str) -> tuple[str, str]:
-        """Core and punctuation of a word. Capital sigma and dotted I stay: their small forms depend on what is beside them.
+        """Core in small letters, and punctuation of a word. A word with anything but plain letters in it stays whole.
 
-        The tokenizer takes marks and the punctuation after them together, so a core has to end in a letter, as the
-        tokenizer sees it: composed and in lower case.
+        The tokenizer composes letters and marks, and takes marks and the punctuation after them together. The small
+        form of a capital sigma depends on what is beside it.
         """
-        if word.isalpha() and word.isascii():
-            return word.lower(), ""
         core = word.rstrip(self.PUNCTUATION)
-        if not core or core[-1] == "'" or not (core.isascii() or normalize("NFC", core).lower()[-1].isalpha()):
-            core = word
-        return core if "Σ" in core or "İ" in core else core.lower(), word[len(core):]
+        small = core.lower()
+        simple = core.isascii() or (small.isalpha() and "Σ" not in core and normalize("NFC", small) == small)
+        return (small, word[len(core):]) if core and core[-1] != "'" and simple else (word, "")
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
