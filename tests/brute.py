@@ -195,6 +195,19 @@ def tag(ev, k):
     return "" if v is None else v
 
 
+def item_code(ev):
+    """The clicked item of an event: only read when tag ``loc`` is there, which can hold the code itself."""
+    t = ev["tags"]
+    loc = t.get("loc")
+    if loc is None:
+        return ""
+    if t.get("item_code") is not None:
+        return t["item_code"]
+    if loc.isascii() and loc.isdigit() and 7 <= len(loc) <= 12:
+        return loc
+    return t.get("itemcode") or ""
+
+
 def count_by(rows, key, distinct=None):
     out = defaultdict(lambda: [0, set()])
     for r in rows:

@@ -1,10 +1,14 @@
 """Edge vectors for the column functions: URL rules, tracking ids, tags, days, envelopes."""
 
+import random
+
+import brute
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rivulet.functions import tags as tagfn
 from rivulet.functions import urls
-from rivulet.functions.envelope import parse_frame
+from rivulet.functions.envelope import read_frames
 from rivulet.functions.text import leading_number, normalize_keyword
 from rivulet.operators.decode import header_timestamp, utc_day
 
@@ -119,7 +123,7 @@ ENVELOPES = {
 def test_envelope_framing():
     def body(name):
         buf = bytes.fromhex(ENVELOPES[name])
-        f = parse_frame(buf)
+        f = read_frames(pa.array([buf], pa.binary()))[0].as_py()
         return None if f is None else (dict(f["headers"]), buf[f["body_pos"] - 1:f["body_pos"] - 1 + f["body_len"]])
 
     ts = {"timestamp": "1704067200000"}
@@ -131,6 +135,24 @@ def test_envelope_framing():
     assert body("truncated") is None
 
 
+def test_frames_of_damaged_envelopes(odd):
+    # The archive's values, and copies that are cut or have random bytes put into their headers.
+    rng, values = random.Random(2), [m["value"] for m in brute.load_messages(odd)]
+    for value in [v for v in values if v] * 4:
+        damaged = bytearray(value)
+        for _ in range(rng.randint(1, 3)):
+            damaged[rng.randrange(min(len(value), 80))] = rng.choice([0, 1, 2, 127, 128, 255, rng.randrange(256)])
+        values.append(bytes(damaged[:rng.choice([len(value), rng.randint(0, len(value))])]))
+    frames = read_frames(pa.array([None, *values], pa.binary()).slice(1)).to_pylist()
+    for value, frame in zip(values, frames):
+        try:
+            want = value and brute.read_envelope(value)
+        except brute.Bad:
+            want = None
+        at = frame and frame["body_pos"] - 1
+        assert (frame and (dict(frame["headers"]), value[at:at + frame["body_len"]])) == (want or None)
+
+
 def test_keyword_and_price(spark):
     df = spark.createDataFrame([("  Gold　\tTOOL  ",), ("ÉCRAN",), ("   ",), (None,)], "k string")
     assert [r[0] for r in df.select(normalize_keyword("k")).collect()] == ["gold tool", "écran", "", None]
