@@ -13,18 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.corpus import documents
-from rivulet.session import scratch_dir
+from rivulet.session import scratch_dir, staged
 
 #: The formats, in the order in which spans are listed. They never go back over what they
 #: have matched, and start only where a match can start, so long texts take linear time.
 FORMATS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?:[ -]?[0-9]){12,}+",  # shorter numbers are no cards, and long texts can hold very many of them
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Letters and digits, 8 to 64 of them, with a digit among them.
-IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,64}+(?![A-Za-z0-9])"
+#: Letters and digits, also in groups with hyphens between them, with a digit among them. Shorter ones than eight characters
+#: are counts, years and page numbers as a rule.
+IDENTIFIER = (r"(?<![A-Za-z0-9])(?<![A-Za-z0-9]-)(?=[A-Za-z-]*+[0-9])(?=[A-Za-z0-9-]{8})"
+              r"[A-Za-z0-9]++(?:-[A-Za-z0-9]++)*+")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _SPANS = "array<struct<start:int,stop:int,found:string,before:string>>"
 
@@ -36,13 +38,14 @@ def matches(text: Column, regex: str) -> Column:
     """
     parts = F.zip_with(F.split(text, regex, -1), F.regexp_extract_all(text, F.lit(regex), F.lit(0)),
                        lambda part, found: F.struct(part.alias("part"), found.alias("found")))
+    last_words = lambda part: F.reverse(F.regexp_extract(F.reverse(part), r"^\s*+\S++(?:\s++\S++)?", 0))
     start = lambda state, x: (state.at + F.char_length(x.part)).cast("int")
     stop = lambda state, x: (start(state, x) + F.coalesce(F.char_length(x.found), F.lit(0))).cast("int")
     summed = F.aggregate(
         parts, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")),
         lambda state, x: F.struct(stop(state, x).alias("at"), F.when(x.found.isNull(), state.spans).otherwise(
             F.concat(state.spans, F.array(F.struct(start(state, x).alias("start"), stop(state, x).alias("stop"),
-                                                   x.found.alias("found"), F.right(x.part, F.lit(40)).alias("before"))))
+                                                   x.found.alias("found"), last_words(x.part).alias("before"))))
         ).cast(_SPANS).alias("spans")))
     return F.when(text.rlike(regex), summed.spans).otherwise(F.array().cast(_SPANS))
 
@@ -91,27 +94,29 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return found.withColumn("identifier", F.filter("identifier", apart))
 
 
-def trusted_patterns(found: DataFrame, rounds: int = 3, least_trusted: int = 3, confidence: float = 0.7) -> DataFrame:
+def trusted_patterns(found: DataFrame, least_trusted: int = 3, confidence: float = 0.7) -> DataFrame:
     """Patterns whose values are trusted, as one column ``pattern``.
 
-    Values found by format have trust 1. In each round a pattern's confidence is the sum of its values'
-    trust over their number plus 1, and another value's trust is that of its best pattern. A pattern needs
-    the given confidence in the end, and ``least_trusted`` different values with at least that much trust. These
-    can all be identifiers that other patterns have made trusted.
+    Values found by format are trusted from the start. In each round a pattern is scored by its trusted values over
+    the number of its values plus 1. With at least ``confidence``, and ``least_trusted`` different trusted values, it
+    is trusted, and so are all its values from then on. Rounds go on until no pattern is added, so an identifier can
+    be any number of patterns away from those found by format.
     """
     spans = lambda column, seed: found.select(F.explode(column).alias("s")).select(
         pattern(F.col("s.before")).alias("pattern"), F.xxhash64("s.found").alias("value"), F.lit(seed).alias("seed"))
-    edges = (spans(F.concat(*FORMATS), 1.0).unionAll(spans("identifier", 0.0)).where("pattern is not null")
-             .groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("trust", F.col("seed")))
-    for k in range(rounds):
-        patterns = edges.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
-                                                F.count_if(F.col("trust") >= confidence).alias("trusted"))
-        if k == rounds - 1:
-            break
-        best = edges.select("pattern", "value", "seed").join(patterns, "pattern")
-        trust = best.groupBy("value").agg(F.greatest(F.max("seed"), F.max("confidence")).alias("trust"))
-        edges = edges.select("pattern", "value", "seed").join(trust, "value")
-    return patterns.where((F.col("trusted") >= least_trusted) & (F.col("confidence") >= confidence)).select("pattern")
+    edges = staged(spans(F.concat(*FORMATS), True).unionAll(spans("identifier", False)).where("pattern is not null")
+                   .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "patterns")
+    seeds = edges.where("seed").select("value")
+    trusted, size = staged(seeds.distinct(), "trusted-values"), 0
+    while True:
+        scores = edges.join(trusted.withColumn("known", F.lit(True)), "value", "left").groupBy("pattern").agg(
+            F.count("known").alias("trusted"), (F.count("known") / (F.count("*") + 1)).alias("score"))
+        patterns = staged(scores.where((F.col("trusted") >= least_trusted) & (F.col("score") >= confidence)).select("pattern"),
+                          "trusted-patterns")
+        before, size = size, patterns.count()
+        if size == before:
+            return patterns
+        trusted = staged(edges.join(patterns, "pattern").select("value").unionAll(seeds).distinct(), "trusted-values")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -141,17 +146,22 @@ def listed(kinds) -> Column:
     return F.array_join(F.concat(*map(name, kinds)), ",")
 
 
-def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, a digest and the list of the personal data in every document.
+def report(docs: DataFrame) -> DataFrame:
+    """Counts, a digest and the list of the personal data in each of ``docs`` (``doc_id``, ``text``).
 
     ``base_sha256`` covers what was found by format; ``spans`` also lists identifiers found by context.
     """
-    found = find_personal_data(documents(spark, data_dir))
+    found = find_personal_data(docs)
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in FORMATS]
     return found.select("doc_id", *counts, F.sha2(listed(FORMATS), 256).alias("base_sha256"),
                         listed([*FORMATS, "identifier"]).alias("spans"))
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return report(documents(spark, data_dir))
+
+
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind in angle brackets.
 

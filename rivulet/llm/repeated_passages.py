@@ -16,7 +16,7 @@ the short strings inside them, so equal ones meet in the same shard:
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -58,14 +58,19 @@ def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_codes(raw: np.ndarray) -> str:
+def text_bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+
+
+def word_codes(text: str) -> np.ndarray:
     """``CODE`` ASCII characters for each word, from a hash that leaves out punctuation."""
+    raw = text_bytes(text)
     start, stop = word_bounds(raw)
     before = np.append(0, np.cumsum(~_MARK[raw]))
     powers, inverses = _powers(1 << max(20, len(raw).bit_length()))
     sums = np.append(np.uint64(0), np.cumsum(np.where(_MARK[raw], np.uint64(0), _RANDOM[raw] * powers[before[:-1]])))
     hashes = mix((sums[stop] - sums[start]) * inverses[before[start]])
-    return (hashes[:, None] >> np.arange(0, 7 * CODE, 7, dtype=np.uint64) & np.uint64(127)).astype(np.uint8).tobytes().decode()
+    return (hashes[:, None] >> np.arange(0, 7 * CODE, 7, dtype=np.uint64) & np.uint64(127)).astype(np.uint8).ravel()
 
 
 def of_words(raw: bytes, ranges) -> list[tuple[int, int]]:
@@ -140,10 +145,11 @@ def inside(raw: bytes, start: int, stop: int) -> tuple[int, int]:
     return start, stop
 
 
-def repeats(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def repeats(docs: DataFrame, length: int, shards: int, encoded: Callable[[str], np.ndarray] = text_bytes) -> DataFrame:
     """Texts with repeated strings of ``length`` bytes: ``_key``, whether all repeats (``_copied``), and ``_ranges``.
 
-    ``docs`` has ``doc_id``, ``text``, its size in bytes ``_size``, and ``_key``, which tells texts apart.
+    ``docs`` has ``doc_id``, ``text``, and ``_key``, which tells texts apart. Strings are those of the ``encoded`` text,
+    which has ``_size`` bytes. It is made where it is needed, so that searches in two encodings share the shuffled text.
     """
     texts = (docs.where(F.col("_size") >= length).groupBy("_key")
              .agg(F.min(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).alias("_one"), F.count("*").alias("copies")))
@@ -153,7 +159,7 @@ def repeats(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
             for at in range(0, len(batch), 200):
                 out = []
                 for key, value in batch.iloc[at:at + 200].itertuples(index=False):
-                    first, stop, least, times = stretches(np.frombuffer(value.encode("utf-8", "replace"), np.uint8), length)
+                    first, stop, least, times = stretches(encoded(value), length)
                     out.append(pd.DataFrame({"_key": key, "first": first, "stop": stop, "least": least.view(np.int64),
                                              "times": times}))
                 yield pd.concat(out)
@@ -164,19 +170,23 @@ def repeats(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
              .where("a < b or times > 1").select("least"))
     wanted = (found.join(again, "least").groupBy("_key")
               .agg(F.collect_set(F.struct("first", "stop", "least")).alias("wanted")))
-    whole = F.encode("text", "UTF-8")
+
+    @F.pandas_udf("binary")
+    def recode(texts: pd.Series) -> pd.Series:
+        return pd.Series([encoded(t).tobytes() for t in texts], dtype=object)
+
+    whole = F.encode("text", "UTF-8") if encoded is text_bytes else recode("text")
     cut = F.transform("wanted", lambda w: F.struct(
-        w.first.alias("first"), w.least.alias("least"), F.substring(whole, w.first + 1, w.stop - w.first + length - 1).alias("body")))
+        w.first.alias("first"), w.least.alias("least"), F.substring("_whole", w.first + 1, w.stop - w.first + length - 1).alias("body")))
     one = texts.join(wanted, "_key")
     pieces = (docs.select("_key", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_one"))
               .join(one.select("_key", "_one", "wanted"), ["_key", "_one"])
-              .select("_key", F.explode(cut).alias("p")).select("_key", "p.*")
+              .select("_key", "wanted", whole.alias("_whole")).select("_key", F.explode(cut).alias("p")).select("_key", "p.*")
               .withColumn("content", F.xxhash64("body", "least")))
     # equal stretches at different places repeat as a whole
     bodies = pieces.groupBy("content", "least").agg(
         F.first("body").alias("body"),
         ((F.min("_key") < F.max("_key")) | (F.min("first") < F.max("first"))).alias("whole"))
-    shards = (docs.agg(F.sum("_size")).first()[0] or 0) // shard_bytes + 1
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         ranges = [[(0, len(b))] if w else r
@@ -206,15 +216,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = N
     ship_code(spark)
     text = F.coalesce("text", F.lit(""))
     docs = docs.drop("removed", "kept").withColumn("_key", F.xxhash64(text)).withColumn("_size", F.octet_length(text))
-    lost, none = repeats(docs, length, shard_bytes), F.array().cast("array<array<int>>")
+    shards = (docs.agg(F.sum("_size")).first()[0] or 0) // shard_bytes + 1
+    lost, none = repeats(docs, length, shards), F.array().cast("array<array<int>>")
     if words:
-        @F.pandas_udf("string")
-        def code(texts: pd.Series) -> pd.Series:
-            return pd.Series([word_codes(np.frombuffer(t.encode("utf-8", "replace"), np.uint8)) for t in texts], dtype=object)
+        @F.pandas_udf("int")
+        def code_size(texts: pd.Series) -> pd.Series:
+            return pd.Series([CODE * len(word_bounds(text_bytes(t))[0]) for t in texts], dtype="int32")
 
-        coded = (docs.select("doc_id", "_key", code.asNondeterministic()(text).alias("text"))
-                 .withColumn("_size", F.octet_length("text")))
-        more = repeats(coded, CODE * words, shard_bytes).select(
+        coded = docs.withColumn("_size", code_size.asNondeterministic()(text))
+        more = repeats(coded, CODE * words, shards, word_codes).select(
             "_key", F.col("_copied").alias("_copied_words"), F.col("_ranges").alias("_words"))
         lost = lost.join(more, "_key", "full").select(
             "_key", F.greatest("_copied", "_copied_words").alias("_copied"), "_ranges", "_words")

@@ -75,6 +75,8 @@ class WordEncoder:
         The tokenizer composes letters and marks, and takes marks and the punctuation after them together. The small
         form of a capital sigma depends on what is beside it.
         """
+        if word.isascii() and word.isalpha():
+            return word.lower(), ""
         core = word.rstrip(self.PUNCTUATION)
         small = core.lower()
         simple = core.isascii() or (small.isalpha() and "Σ" not in core and normalize("NFC", small) == small)
@@ -87,8 +89,8 @@ class WordEncoder:
     def learn(self) -> None:
         """Encodes the words that are new. Those of letters only go as one text, cut again after each word's last id."""
         new = self.words.keys_in_order[len(self.cores):]
-        pairs = [(self.parts[a], self.parts[b]) for a, b in map(self.cut, new)]
-        cores, tails = np.array(pairs, np.int64).reshape(-1, 2).T
+        both = map(self.parts.__getitem__, chain.from_iterable(map(self.cut, new)))
+        cores, tails = np.fromiter(both, np.int64, 2 * len(new)).reshape(-1, 2).T
         self.cores, self.tails = np.append(self.cores, cores), np.append(self.tails, tails)
         parts = self.parts.keys_in_order[len(self.first):]
         plain = np.fromiter(map(str.isalpha, parts), bool, len(parts))
