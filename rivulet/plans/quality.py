@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import urls
 from rivulet.operators.decode import REASONS, classify_messages, utc_day
 from rivulet.operators.tables import TABLES
+from rivulet.plans.backfill import routes
 from rivulet.plans.ingest import event_rows, table_rows
 from rivulet.sources.archive import MESSAGE_COLUMNS, POSITION, read_messages, read_table
 
@@ -25,8 +26,8 @@ def _topic_case(values: dict) -> F.Column:
 
 
 def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and table tag: events that fill it, send it blank, or omit it."""
-    lists = {s.topic: F.array(*[F.lit(t) for t in s.tag_columns]) for s in TABLES.values()}
+    """Per topic and tag of its table: events that fill it, send it blank, or omit it."""
+    lists = {topic: F.array(*[F.lit(t) for t in TABLES[table].tag_columns]) for topic, table in routes(spark, data_dir)}
     rows = event_rows(spark, data_dir, ["tags"]).select(
         "topic", "tags", F.explode(_topic_case(lists)).alias("tag")
     )
@@ -40,8 +41,8 @@ def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag keys that events send but their table never reads (schema drift)."""
-    read = {s.topic: F.array(*[F.lit(t) for t in sorted(s.consulted_tags | {"currentDate"})])
-            for s in TABLES.values()}
+    read = {topic: F.array(*[F.lit(t) for t in sorted(TABLES[table].consulted_tags | {"currentDate"})])
+            for topic, table in routes(spark, data_dir)}
     rows = event_rows(spark, data_dir, ["tags", "vid"]).select(
         "topic", "vid", F.explode(F.map_keys("tags")).alias("tag"), _topic_case(read).alias("read_keys")
     )
