@@ -8,7 +8,8 @@ threshold; linked texts form components. The join is exact and runs in four step
    This looks at a part of each set, the smallest hashes: linked sets share a known
    least number of those.
 3. Classes that share one of the smallest hashes form candidate groups. Groups are cut
-   into blocks of bounded size, and each pair of blocks is searched by one task.
+   into blocks of bounded size, and each pair of blocks is searched by one task. A group
+   that chains of shared hashes have made large is broken up into one for each hash.
 4. A search looks up a set in inverted lists, counts the overlap from the short lists
    and probes the long ones only for sets that can still reach the threshold. What
    it finds leaves the lists, so large families of copies need few looks.
@@ -225,6 +226,34 @@ def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]
     return likely, np.sort(common.view(np.uint64))
 
 
+#: Candidate groups of more blocks than this are broken up.
+MOST_BLOCKS = 8
+
+
+def broken_up(groups: DataFrame, postings: DataFrame, block: int) -> DataFrame:
+    """``groups`` (``node``, ``root``) with the sets of large groups grouped by each hash that they share.
+
+    ``postings`` has ``set_id`` and ``hash`` for every shared hash. However large a group was, a set is then
+    compared only with those that share one of its hashes, and with a bounded number of others: rare hashes
+    are put together until they fill a block. Smaller groups stay, as their sets need to be sent only once.
+    """
+    sizes = groups.groupBy("root").agg(F.count("*").alias("sets"))
+    sized = groups.join(sizes, "root")
+    is_large = F.col("sets") > MOST_BLOCKS * block
+    large = sized.where(is_large).select(F.col("node").alias("set_id"))
+    if large.isEmpty():
+        return groups
+    path = scratch_dir(groups.sparkSession, "large-groups")
+    postings.join(large, "set_id").select("set_id", "hash").write.parquet(path)
+    chained = groups.sparkSession.read.parquet(path)
+    cells = 2 * chained.count() // block + 1
+    cell = F.xxhash64(F.pmod(F.xxhash64("hash"), F.lit(cells)))
+    spread = chained.groupBy("hash").agg(F.count("*").alias("sets")).select(
+        "hash", F.when(F.col("sets") > block, F.col("hash")).otherwise(cell).alias("root"))
+    by_hash = chained.join(spread, "hash").select(F.col("set_id").alias("node"), "root").distinct()
+    return sized.where(~is_large).select("node", "root").unionAll(by_hash)
+
+
 def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     """Components of linked texts for ``docs`` (``doc_id``, ``text``).
 
@@ -273,7 +302,9 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     sets = spark.read.parquet(sets_path)
     postings = sets.select("set_id", F.explode("prefix").alias("hash"))
     hubs = postings.groupBy("hash").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub < other")
-    groups = component_roots(postings.join(hubs, "hash").select(F.col("set_id").alias("src"), F.col("hub").alias("dst")))
+    shared = postings.join(hubs, "hash")
+    groups = component_roots(shared.select(F.col("set_id").alias("src"), F.col("hub").alias("dst")))
+    groups = broken_up(groups, shared, block)
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = groups.join(blocks, "root").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
     other = F.sequence(F.lit(0), F.col("blocks") - 1)

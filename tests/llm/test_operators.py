@@ -48,16 +48,40 @@ def shingles(text):
     return frozenset(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates(odd_docs, odd_rows):
-    sets = [(i, shingles(t)) for i, t in odd_rows]
+def linked_rows(rows):
+    """Components of rows by comparing all pairs."""
+    sets = [(i, shingles(t)) for i, t in rows]
     label = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
             if x and 100 * len(x & y) >= 75 * len(x | y):
                 label = [label[b] if c == label[a] else c for c in label]
-    want = [(i, len(x), min((j for (j, _), c in zip(sets, label) if c == label[k] and j is not None), default=None))
-            for k, (i, x) in enumerate(sets)]
-    assert by_row(jaccard_join.near_duplicates(odd_docs).collect()) == by_row(want)
+    return by_row((i, len(x), min((j for (j, _), c in zip(sets, label) if c == label[k] and j is not None), default=None))
+                  for k, (i, x) in enumerate(sets))
+
+
+def test_near_duplicates(odd_docs, odd_rows):
+    assert by_row(jaccard_join.near_duplicates(odd_docs).collect()) == linked_rows(odd_rows)
+
+
+def test_chains_of_shared_passages_are_broken_up(spark, monkeypatch):
+    """Each text shares half of its words with the next; some have near copies, one of them more than fill a block."""
+    half = [" ".join(f"w{k}x{j}" for j in range(20)) for k in range(41)]
+    texts = [f"{half[k]} {half[k + 1]}" for k in range(40)]
+    texts += [t + " more" for t in texts[::3]] + [f"{texts[7]} end{k}" for k in range(9)]
+    rows = list(enumerate(texts))
+    sizes = []
+    deal = jaccard_join.broken_up
+
+    def watched(groups, postings, block):
+        found = deal(groups, postings, block)
+        sizes.extend(max(r["count"] for r in g.groupBy("root").count().collect()) for g in (groups, found))
+        return found
+
+    monkeypatch.setattr(jaccard_join, "broken_up", watched)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_row(jaccard_join.near_duplicates(docs, block=4).collect()) == linked_rows(rows)
+    assert sizes[0] > 8 * 4 > sizes[1]
 
 
 def test_component_search_finds_chains():
