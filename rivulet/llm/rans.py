@@ -32,7 +32,9 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_block(ids: np.ndarray, symbols: np.ndarray, shares: np.ndarray, lanes: int) -> tuple[bytes, bytes, int]:
     """Checkpoint (a state for each lane), payload and checksum of a block."""
-    at = np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1 if len(symbols) else 0, np.uint32)
+    place[symbols] = np.arange(len(symbols))
+    at = place[ids]
     f = shares[at].astype(np.uint64)
     start = (np.cumsum(shares, dtype=np.uint64) - shares)[at]
     state, words, scale = np.full(lanes, LOW), [], np.uint64(SCALE)

@@ -8,6 +8,7 @@ token counts, a frequency table, and independently decodable blocks (see
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import chain, compress
@@ -15,6 +16,8 @@ from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,6 +60,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # The same merges without the steps before them that change nothing in words that are ``settled``.
+        as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, as_bytes]}
+        self.merger = Tokenizer.from_str(json.dumps(json.loads(definition) | {"normalizer": None, "pre_tokenizer": steps}))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -75,56 +82,75 @@ class WordEncoder:
         The tokenizer composes letters and marks, and takes marks and the punctuation after them together. The small
         form of a capital sigma depends on what is beside it.
         """
-        if word.isascii() and word.isalpha():
-            return word.lower(), ""
         core = word.rstrip(self.PUNCTUATION)
         small = core.lower()
         simple = core.isascii() or (small.isalpha() and "Σ" not in core and normalize("NFC", small) == small)
         return (small, word[len(core):]) if core and core[-1] != "'" and simple else (word, "")
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
+    @staticmethod
+    def settled(part: str) -> bool:
+        """Whether a part is composed small letters of Latin, Greek or Cyrillic, which normalizing leaves as they are."""
+        return part.isalpha() and (part.islower() if part.isascii() else
+                                   max(part) < "\u0500" and part.lower() == part and normalize("NFC", part) == part)
+
+    def ids(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        tokenizer = tokenizer or self.tokenizer
+        encode = getattr(tokenizer, "encode_batch_fast", tokenizer.encode_batch)
         return [np.array(e.ids, np.uint32) for e in encode(texts, add_special_tokens=False)]
 
     def learn(self) -> None:
         """Encodes the words that are new. Those of letters only go as one text, cut again after each word's last id."""
         new = self.words.keys_in_order[len(self.cores):]
-        both = map(self.parts.__getitem__, chain.from_iterable(map(self.cut, new)))
-        cores, tails = np.fromiter(both, np.int64, 2 * len(new)).reshape(-1, 2).T
+        simple = np.fromiter(map(str.isalpha, new), bool, len(new)) & np.fromiter(map(str.isascii, new), bool, len(new))
+        cores, tails = np.empty(len(new), np.int64), np.full(len(new), self.parts[""])
+        small = " ".join(compress(new, simple)).lower().split(" ") if simple.any() else []
+        cores[simple] = np.fromiter(map(self.parts.__getitem__, small), np.int64, len(small))
+        both = map(self.parts.__getitem__, chain.from_iterable(map(self.cut, compress(new, ~simple))))
+        cores[~simple], tails[~simple] = np.fromiter(both, np.int64, 2 * (len(new) - len(small))).reshape(-1, 2).T
         self.cores, self.tails = np.append(self.cores, cores), np.append(self.tails, tails)
         parts = self.parts.keys_in_order[len(self.first):]
-        plain = np.fromiter(map(str.isalpha, parts), bool, len(parts))
-        joined = self.ids([" ".join(compress(parts, plain))])[0]
-        ends = np.flatnonzero(self.ends_word[joined]) + 1
-        if len(ends) != plain.sum():
-            plain[:], joined, ends = False, joined[:0], ends[:0]
-        others = self.ids(list(compress(parts, ~plain)))
-        size = np.empty(len(parts), np.int64)
-        size[plain], size[~plain] = np.diff(ends, prepend=0), [len(o) for o in others]
+        letters, settled = (np.fromiter(map(test, parts), bool, len(parts)) for test in (str.isalpha, self.settled))
+        size, order, pools, rest = np.empty(len(parts), np.int64), [], [], ~letters
+        for chosen, tokenizer in ((settled, self.merger), (letters & ~settled, self.tokenizer)):
+            joined = self.ids([" ".join(compress(parts, chosen))], tokenizer)[0]
+            ends = np.flatnonzero(self.ends_word[joined]) + 1
+            if len(ends) == chosen.sum():
+                size[chosen] = np.diff(ends, prepend=0)
+                order.append(np.flatnonzero(chosen))
+                pools.append(joined)
+            else:
+                rest |= chosen
+        others = self.ids(list(compress(parts, rest)))
+        size[rest] = [len(o) for o in others]
+        order = np.concatenate([*order, np.flatnonzero(rest)])
         first = np.empty(len(parts), np.int64)
-        first[plain] = ends - size[plain]
-        first[~plain] = len(joined) + np.cumsum(size[~plain]) - size[~plain]
-        self.first, self.size = np.append(self.first, first + len(self.pool)), np.append(self.size, size)
-        self.pool = np.concatenate([self.pool, joined, *others])
+        first[order] = len(self.pool) + np.cumsum(size[order]) - size[order]
+        self.first, self.size = np.append(self.first, first), np.append(self.size, size)
+        self.pool = np.concatenate([self.pool, *pools, *others])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
         if len(self.words) > self.REMEMBERED:
             self.forget()
         whole = [any(s in t for s in self.special) for t in texts]
-        numbers = [[] if w else list(map(self.words.__getitem__, t.replace("\n", " ").split(" ")))
-                   for t, w in zip(texts, whole)]
+        lines = pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(lines, "\n", " "), " ")
+        found = split.flatten().dictionary_encode()  # each word is looked up once for all its places
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.words.__getitem__, different), np.int64, len(different))
         if len(self.words) > len(self.cores):
             self.learn()
-        word = np.fromiter(chain.from_iterable(numbers), np.int64, sum(map(len, numbers)))
+        word = numbers[found.indices.to_numpy()]
         part = np.stack([self.cores[word], self.tails[word]], axis=1).ravel()
         first, size = self.first[part], self.size[part]
         ends = np.cumsum(size)
         ids = self.pool[np.arange(size.sum()) + np.repeat(first - ends + size, size)]
-        stop = np.append(0, ends)[2 * np.cumsum([len(n) for n in numbers])]
+        stop = np.append(0, ends)[2 * np.cumsum(pc.list_value_length(split).to_numpy())]
         return [self.ids([t])[0] if w else i for t, w, i in zip(texts, whole, np.split(ids, stop[:-1]))]
 
 
+#: Characters of the texts that are encoded together, which bounds memory; a longer text goes alone.
+STEP = 6 << 20
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -155,8 +181,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         encoder = _encoders.get(tokenizer_path) or _encoders.setdefault(tokenizer_path, WordEncoder(definition.value))
         part, number, doc_ids, coded, held = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                some = batch.iloc[k:k + 500]
+            for _, some in batch.groupby(batch["text"].str.len().cumsum() // STEP):
                 for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].tolist())):
                     doc_ids.append(doc_id)
                     coded.append(ids)
