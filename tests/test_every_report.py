@@ -167,23 +167,39 @@ def skew(e):
     return (e["topic"], "null" if gap is None else next((n for most, n in limits if gap < most), ">=1d"))
 
 
-def landings(events):
+def visits_of(events):
+    """The web events of each session, in order."""
     own = defaultdict(list)
     for e in events:
         if e["topic"] in WEB and e["vid"]:
             own[e["vid"]].append(e)
-    rows = []
     for visits in own.values():
         visits.sort(key=lambda e: e["header_ts"])
         cuts = [k for k, e in enumerate(visits) if not k or e["header_ts"] - visits[k - 1]["header_ts"] >= 1_800_000]
         for a, b in zip(cuts, [*cuts[1:], len(visits)]):
-            views = [e for e in visits[a:b] if e["topic"] == TOPICS["page_views"]]
-            first = min(views, key=lambda e: (e["header_ts"], e["partition"], e["offset"]), default=None)
-            day = datetime.date(1970, 1, 1) + datetime.timedelta(milliseconds=visits[a]["header_ts"])
-            rows.append((day.isoformat(), first and tag(first, "pt"), b - a == 1))
+            yield visits[a:b]
+
+
+def views_in_order(visit):
+    return sorted(of(visit, "page_views"), key=lambda e: (e["header_ts"], e["partition"], e["offset"]))
+
+
+def landings(events):
+    rows = []
+    for visit in visits_of(events):
+        views = views_in_order(visit)
+        day = datetime.date(1970, 1, 1) + datetime.timedelta(milliseconds=visit[0]["header_ts"])
+        rows.append((day.isoformat(), tag(views[0], "pt") if views else None, len(visit) == 1))
     return grouped(rows, lambda r: r[:2], len, lambda v: sum(x for _, _, x in v))
 
 
+def checkouts(events):
+    visits = [v for v in map(views_in_order, visits_of(events)) if v]
+    later = lambda v: sum(e["name"] == "Checkout_U0001" for e in v[1:])
+    return grouped(visits, lambda v: (host(v[0]), tag(v[0], "pt")), len, lambda g: sum(later(v) > 0 for v in g),
+                   lambda g: sum(map(later, g)))
+
+
 def device_clusters(events):
     groups = []
     for e in of(events, "app_devices"):
@@ -240,6 +256,7 @@ REPORTS = {
         lambda v: min(e["header_ts"] for e in v), lambda v: max(e["header_ts"] for e in v), total("pagedur")),
     quality.clock_skew_report: lambda ev: grouped(ev, skew, len),
     sessions.session_landing_bounce: landings,
+    sessions.checkout_attribution: checkouts,
     graphs.device_identity_clusters: device_clusters,
     profiles.visitor_profile_upsert: profiles_of,
 }
