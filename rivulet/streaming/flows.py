@@ -32,7 +32,7 @@ from rivulet.operators import sinks
 from rivulet.operators.decode import classify_messages
 from rivulet.operators.tables import TABLES, TableSpec, project
 from rivulet.session import path_exists
-from rivulet.sources.archive import POSITION, once_per_position, stream_messages
+from rivulet.sources.archive import POSITION, once_per_position, spread, stream_messages
 from rivulet.sources.offsets import DEFAULT_GROUP, batch_end_offsets, merged_ranges, offset_ranges, outside_ranges
 
 QUARANTINE = "quarantine"
@@ -133,7 +133,7 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal unfinished
         spark, tag = batch.sparkSession, _batch_tag(batch.sparkSession, batch_id)
-        batch = batch.where(F.col("topic") == topic).persist()
+        batch = spread(batch.where(F.col("topic") == topic)).persist()
         try:
             if batch.isEmpty():
                 return
