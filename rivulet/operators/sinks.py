@@ -57,6 +57,11 @@ def _writer(df: DataFrame, spec: TableSpec, max_records_per_file: int | None = N
     return writer
 
 
+def _by_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a partition in few tasks, so that a write adds few files to it; large partitions are dealt to more."""
+    return df.hint("rebalance", *spec.partition_columns)
+
+
 def append_by_day(df: DataFrame, spec: TableSpec, path: str, max_records_per_file: int | None = None,
                   skip_empty: bool = True) -> bool:
     """Append rows to the table at ``path`` into their day (and event) partitions.
@@ -82,7 +87,7 @@ def append_batch(df: DataFrame, spec: TableSpec, path: str, batch: str, unfinish
         done = read_stored(df.sparkSession, spec, path).where(F.col("dt").isNull() | F.col("dt").between(low, high))
         rows = rows.exceptAll(_with_events(done.where(F.col(BATCH) == batch), spec).select(*spec.column_names))
     if not rows.isEmpty():
-        _writer(rows.withColumn(BATCH, F.lit(batch)), spec).mode("append").parquet(path)
+        _writer(_by_partition(rows.withColumn(BATCH, F.lit(batch)), spec), spec).mode("append").parquet(path)
 
 
 def insert_into_table(df: DataFrame, spec: TableSpec, table: str) -> None:
@@ -94,7 +99,7 @@ def insert_into_table(df: DataFrame, spec: TableSpec, table: str) -> None:
     spark = df.sparkSession
     require_columns(table, spark.table(table).columns, spec.column_names)
     view = f"rows_of_{spec.name}_{uuid.uuid4().hex}"
-    conform_schema(df, spec).createOrReplaceTempView(view)
+    _by_partition(conform_schema(df, spec), spec).createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {view}")
     finally:
@@ -176,7 +181,8 @@ def replace_partitions(df: DataFrame, spec: TableSpec, path: str, slot=None) ->
     run, copy = uuid.uuid4().hex, scratch_dir(spark, f"replace-{spec.name}")
     batch = F.col(BATCH) if BATCH in df.columns else F.lit(None).cast("string").alias(BATCH)
     slot = F.spark_partition_id() if slot is None else slot
-    df.select(*spec.column_names, batch, slot.cast("int").alias("_slot")).write.partitionBy(*spec.partition_columns).parquet(copy)
+    rows = df.select(*spec.column_names, batch, slot.cast("int").alias("_slot"))
+    _writer(_by_partition(rows, spec), spec).parquet(copy)
     if read_stored(spark, spec, copy).isEmpty():
         return
     _note(spark, path, run, copy, False)

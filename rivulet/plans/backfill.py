@@ -17,6 +17,10 @@ from rivulet.sources.archive import POSITION, once_per_position, read_messages,
 from rivulet.streaming.flows import QUARANTINE, append_bad
 
 
+#: Appends that load a table before it is compacted, at most; with fewer files in the archive, one for each.
+APPENDS = 12
+
+
 def routes(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     """(topic, target table) pairs from the routing table (ten fixed rows)."""
     rows = read_table(spark, data_dir, "topic_routes").select("topic", "target_table").collect()
@@ -142,9 +146,10 @@ def rebuild_day_partition(spark: SparkSession, data_dir: str, table: str = "sear
 
 
 def compact_day_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the page views file by file, as a stream does, and compact the table; rows per day and event afterwards."""
+    """Load the page views in many appends, as a stream does, and compact the table; rows per day and event afterwards."""
     out_dir = out_dir or scratch_dir(spark, "compact")
-    load_table(spark, data_dir, "page_views", out_dir, max_files_per_trigger=1)
+    files = len(read_table(spark, data_dir, "messages").inputFiles())
+    load_table(spark, data_dir, "page_views", out_dir, max_files_per_trigger=-(-files // APPENDS) or 1)
     return compact_table(spark, f"{out_dir}/tables/page_views")
 
 

@@ -1,12 +1,24 @@
 """Work is dealt evenly and done once, so that it grows no faster than the archive."""
 
+import glob
+
 from pyspark.sql import functions as F
 
+from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
-from rivulet.sources.archive import MESSAGE_COLUMNS, spread
+from rivulet.plans import backfill
+from rivulet.sources.archive import MESSAGE_COLUMNS, read_messages, spread
 from rivulet.streaming import flows
 
 
+def one_day(spark, rows=4000, tasks=4):
+    """Made-up clicks of one day, held by several tasks."""
+    spec = TABLES["clicks"]
+    values = {"dt": F.lit("2026-03-09"), "name": F.col("id").cast("string")}
+    return spec, spark.range(0, rows, 1, tasks).select(*[
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
 def test_one_topic_of_one_split_is_dealt_to_several_tasks(spark):
     topic = spark.range(0, 20_000, 1, 1).select(
         F.lit(b"k").alias("key"), F.lit(b"v" * 400).alias("value"), F.lit("clicks").alias("topic"),
@@ -34,3 +46,20 @@ def test_batches_reach_the_decoder_in_even_parts(spark, scratch, monkeypatch):
         F.lit(0).alias("partition"), F.col("id").alias("offset"))
     flows.route_writer(TABLES["clicks"], "ods_log_clickevent", scratch)(batch, 0)
     assert len(sizes) > 1 and sum(sizes) == 8000
+
+
+def test_an_append_adds_one_file_to_a_small_partition(spark, scratch):
+    spec, rows = one_day(spark)
+    sinks.append_batch(rows, spec, f"{scratch}/clicks", "b", False)
+    assert len(glob.glob(f"{scratch}/clicks/dt=*/*.parquet")) == 1
+    assert sinks.read_table(spark, spec, f"{scratch}/clicks").count() == 4000
+
+
+def test_appends_before_a_compaction_do_not_grow_with_the_files(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(backfill, "APPENDS", 2)
+    read_messages(spark, sf001).where("topic = 'ods_log_pageview'").repartition(5).write.parquet(f"{scratch}/in/messages.parquet")
+    found = backfill.compact_day_partitions(spark, f"{scratch}/in", f"{scratch}/out")
+    _, appends, _ = flows.written_ranges(spark, f"{scratch}/out/tables/{flows.WRITTEN}/page_views")
+    assert appends == 2
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in backfill.table_from_messages(
+        read_messages(spark, sf001), "ods_log_pageview", TABLES["page_views"]).groupBy("dt", "event").count().collect()}
