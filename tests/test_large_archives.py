@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
-from rivulet.plans import backfill
+from rivulet.plans import backfill, models
 from rivulet.sources.archive import MESSAGE_COLUMNS, read_messages, spread
 from rivulet.streaming import flows
 
@@ -63,3 +63,8 @@ def test_appends_before_a_compaction_do_not_grow_with_the_files(spark, sf001, sc
     assert appends == 2
     assert {tuple(r) for r in found.collect()} == {tuple(r) for r in backfill.table_from_messages(
         read_messages(spark, sf001), "ods_log_pageview", TABLES["page_views"]).groupBy("dt", "event").count().collect()}
+
+
+def test_models_do_not_decode_the_archive_again(spark, sf001):
+    for result in (models.visitor_features(spark, sf001), models.impression_click_model(spark, sf001)):
+        assert result.inputFiles() and not [f for f in result.inputFiles() if "messages.parquet" in f]
