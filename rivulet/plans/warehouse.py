@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,15 @@ def load_into_tables(messages: DataFrame, topic_tables: list[tuple[str, str]], d
     for _, table in topic_tables:
         sinks.require_columns(table, spark.table(f"{database}.{table}").columns, TABLES[table].column_names)
     decoded = decoded_once(messages)
-    for topic, table in topic_tables:
+
+    def insert(route: tuple[str, str]) -> None:
+        topic, table = route
         rows = project(decoded.where((F.col("topic") == topic) & F.col("reason").isNull()), TABLES[table])
         if not rows.isEmpty():
             sinks.insert_into_table(rows, TABLES[table], f"{database}.{table}")
+
+    with ThreadPoolExecutor(4) as pool:  # the smaller topics share the cluster
+        list(pool.map(insert, topic_tables))
     append_bad(decoded.where(F.col("reason").isNotNull()), quarantine, f"load-{uuid.uuid4().hex}", False)
 
 

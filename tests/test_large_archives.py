@@ -1,12 +1,13 @@
 """Work is dealt evenly and done once, so that it grows no faster than the archive."""
 
 import glob
+import uuid
 
 from pyspark.sql import functions as F
 
 from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
-from rivulet.plans import backfill, models
+from rivulet.plans import backfill, models, warehouse
 from rivulet.sources.archive import MESSAGE_COLUMNS, read_messages, spread
 from rivulet.streaming import flows
 
@@ -55,6 +56,16 @@ def test_an_append_adds_one_file_to_a_small_partition(spark, scratch):
     assert sinks.read_table(spark, spec, f"{scratch}/clicks").count() == 4000
 
 
+def test_an_insert_adds_one_file_to_a_small_partition(spark, scratch):
+    spec, rows = one_day(spark)
+    database = f"small_files_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}'")
+    warehouse.create_tables(spark, [(spec.topic, "clicks")], database)
+    sinks.insert_into_table(rows, spec, f"{database}.clicks")
+    assert len(glob.glob(f"{scratch}/clicks/dt=*/*.parquet")) == 1
+    assert spark.table(f"{database}.clicks").count() == 4000
+
+
 def test_appends_before_a_compaction_do_not_grow_with_the_files(spark, sf001, scratch, monkeypatch):
     monkeypatch.setattr(backfill, "APPENDS", 2)
     read_messages(spark, sf001).where("topic = 'ods_log_pageview'").repartition(5).write.parquet(f"{scratch}/in/messages.parquet")
