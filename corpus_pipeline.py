@@ -15,7 +15,7 @@ from rivulet.llm.jaccard_join import near_duplicates
 from rivulet.llm.line_rules import judge
 from rivulet.llm.packing import pack
 from rivulet.llm.repeated_passages import without_repeats
-from rivulet.session import scratch_dir
+from rivulet.session import scratch_dir, write_and_free
 
 
 def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
@@ -63,6 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``; each result is written to the shared folder and read again."""
     docs, folder = table(spark, sf_dir, "documents"), scratch_dir(spark, "corpus-pipeline")
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
+        write_and_free(stage(spark, docs, sf_dir), f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")
     return docs

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.corpus import documents, share, ship_code
 from rivulet.llm.shingles import shingles
 from rivulet.operators.graphs import component_roots
-from rivulet.session import scratch_dir
+from rivulet.session import staged
 
 #: Similarity in percent.
 THRESHOLD = 75
@@ -216,10 +216,8 @@ def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]
 
     packed = docs.select("text").mapInPandas(
         pack, "bucket long, ids binary, needs binary, high binary, low binary, owner binary")
-    path = scratch_dir(docs.sparkSession, "shared-shingles")
-    (packed.groupBy("bucket").applyInPandas(count, "target long, ids binary, needs binary, shared binary")
-     .write.parquet(path))
-    counts = docs.sparkSession.read.parquet(path)
+    counts = staged(packed.groupBy("bucket").applyInPandas(count, "target long, ids binary, needs binary, shared binary"),
+                    "shared-shingles")
     common = (counts.where("target = -1").select("ids", "shared").mapInPandas(by_size, "token long, sets int")
               .orderBy(F.desc("sets"), "token").limit(MOST_COMMON).toPandas()["token"].to_numpy(np.int64))
     likely = counts.where("target >= 0").groupBy("target").applyInPandas(total, "set_id long")
@@ -243,9 +241,7 @@ def broken_up(groups: DataFrame, postings: DataFrame, block: int) -> DataFrame:
     large = sized.where(is_large).select(F.col("node").alias("set_id"))
     if large.isEmpty():
         return groups
-    path = scratch_dir(groups.sparkSession, "large-groups")
-    postings.join(large, "set_id").select("set_id", "hash").write.parquet(path)
-    chained = groups.sparkSession.read.parquet(path)
+    chained = staged(postings.join(large, "set_id").select("set_id", "hash"), "large-groups")
     cells = 2 * chained.count() // block + 1
     cell = F.xxhash64(F.pmod(F.xxhash64("hash"), F.lit(cells)))
     spread = chained.groupBy("hash").agg(F.count("*").alias("sets")).select(
@@ -271,10 +267,8 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "text_key": batch["text_key"],
                                 "n_shingles": [n for n, _ in found], "set_id": [i for _, i in found]})
 
-    path = scratch_dir(spark, "shingle-classes")
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    keyed.mapInPandas(measure, "doc_id long, text_key long, n_shingles long, set_id long").write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = staged(keyed.mapInPandas(measure, "doc_id long, text_key long, n_shingles long, set_id long"), "shingle-classes")
     known = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("known")
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct(known, "text_key")).alias("one"))  # the text that stands for the class
@@ -296,10 +290,8 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
             found = [(_signed(i), s.tobytes(), prefix(s)) for _, s, i in _set_ids(batch)]
             yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
 
-    sets_path = scratch_dir(spark, "shingle-sets")
-    (keyed.select(known, "text_key", "text").join(chosen, ["known", "text_key"]).mapInPandas(collect_sets, "set_id long, hashes binary, prefix array<long>")
-     .write.parquet(sets_path))
-    sets = spark.read.parquet(sets_path)
+    sets = staged(keyed.select(known, "text_key", "text").join(chosen, ["known", "text_key"]).mapInPandas(
+        collect_sets, "set_id long, hashes binary, prefix array<long>"), "shingle-sets")
     postings = sets.select("set_id", F.explode("prefix").alias("hash"))
     hubs = postings.groupBy("hash").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub < other")
     shared = postings.join(hubs, "hash")

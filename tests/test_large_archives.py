@@ -1,6 +1,8 @@
 """Work is dealt evenly and done once, so that it grows no faster than the archive."""
 
 import glob
+import os
+import time
 import uuid
 
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
 from rivulet.plans import backfill, models, warehouse
+from rivulet.session import write_and_free
 from rivulet.sources.archive import MESSAGE_COLUMNS, read_messages, spread
 from rivulet.streaming import flows
 
@@ -79,3 +82,16 @@ def test_appends_before_a_compaction_do_not_grow_with_the_files(spark, sf001, sc
 def test_models_do_not_decode_the_archive_again(spark, sf001):
     for result in (models.visitor_features(spark, sf001), models.impression_click_model(spark, sf001)):
         assert result.inputFiles() and not [f for f in result.inputFiles() if "messages.parquet" in f]
+
+
+def test_shuffle_files_go_when_a_write_ends(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    held = lambda: {f for f in (os.path.basename(str(x)) for x in disk.getAllFiles().toList().mkString("\n").split("\n"))
+                    if f.startswith("shuffle_")}
+    before = held()
+    write_and_free(spark.range(10_000).repartition(3, "id"), f"{scratch}/rows")
+    end = time.time() + 20
+    while held() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not held() - before
+    assert spark.read.parquet(f"{scratch}/rows").count() == 10_000
