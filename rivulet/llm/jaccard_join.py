@@ -7,8 +7,9 @@ threshold; linked texts form components. The join is exact and runs in four step
 2. A text whose shingles hardly occur elsewhere cannot be linked and is left out.
    This looks at a part of each set, the smallest hashes: linked sets share a known
    least number of those.
-3. Classes that share one of the smallest hashes form candidate groups. Groups are cut
-   into blocks of bounded size, and each pair of blocks is searched by one task. A group
+3. Linked classes share one of the smallest hashes. Those that share one with few others
+   are compared in pairs. Those that share one with many form candidate groups. Groups are
+   cut into blocks of bounded size, and each pair of blocks is searched by one task. A group
    that chains of shared hashes have made large is broken up into one for each hash.
 4. A search looks up a set in inverted lists, counts the overlap from the short lists
    and probes the long ones only for sets that can still reach the threshold. What
@@ -224,6 +225,37 @@ def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]
     return likely, np.sort(common.view(np.uint64))
 
 
+#: A hash has few sets if they are at most this part of a block.
+FEW = 100
+
+
+def linked_pairs(sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """Links, as ``src`` and ``dst``, between sets that have a hash of ``postings`` (``set_id``, ``size``, ``hash``) in common.
+
+    Every two such sets are compared once, so no hash may have many sets. Hashes of one passage mostly have the
+    same sets and are looked at together.
+    """
+    members = postings.groupBy("hash").agg(F.sort_array(F.collect_set(F.struct("size", "set_id"))).alias("members"))
+    pairs = (members.select("members").distinct().select(F.explode("members").alias("a"), "members")
+             .select("a", F.explode("members").alias("b"))
+             .where((F.col("a") < F.col("b")) & (100 * F.col("a.size") >= THRESHOLD * F.col("b.size")))
+             .select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct())
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            linked = []
+            for few, many in zip(batch["few"], batch["many"]):
+                few, many = np.frombuffer(few, np.uint64), np.frombuffer(many, np.uint64)
+                overlap = np.count_nonzero(many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few)
+                linked.append(100 * overlap >= THRESHOLD * (len(few) + len(many) - overlap))
+            yield batch.loc[linked, ["src", "dst"]]
+
+    few = sets.select(F.col("set_id").alias("src"), F.col("hashes").alias("few"))
+    many = sets.select(F.col("set_id").alias("dst"), F.col("hashes").alias("many"))
+    return pairs.join(few, "src").join(many, "dst").select("src", "dst", "few", "many").mapInPandas(
+        compare, "src long, dst long")
+
+
 #: Candidate groups of more blocks than this are broken up.
 MOST_BLOCKS = 8
 
@@ -292,9 +324,11 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
 
     sets = staged(keyed.select(known, "text_key", "text").join(chosen, ["known", "text_key"]).mapInPandas(
         collect_sets, "set_id long, hashes binary, prefix array<long>"), "shingle-sets")
-    postings = sets.select("set_id", F.explode("prefix").alias("hash"))
-    hubs = postings.groupBy("hash").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).where("hub < other")
-    shared = postings.join(hubs, "hash")
+    postings = sets.select("set_id", F.octet_length("hashes").alias("size"), F.explode("prefix").alias("hash"))
+    hubs = postings.groupBy("hash").agg(F.min("set_id").alias("hub"), F.count("*").alias("holders")).where("holders > 1")
+    shared, has_few = staged(postings.join(hubs, "hash"), "shared-prefixes"), F.col("holders") <= block // FEW
+    pairs = linked_pairs(sets, shared.where(has_few))
+    shared = shared.where(~has_few)
     groups = component_roots(shared.select(F.col("set_id").alias("src"), F.col("hub").alias("dst")))
     groups = broken_up(groups, shared, block)
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -313,7 +347,7 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
 
     links = (sets.select("set_id", "hashes").join(placed, "set_id").groupBy("root", "a", "b")
              .applyInPandas(search, "src long, dst long"))
-    named = classes.join(component_roots(links).withColumnRenamed("node", "set_id"), "set_id", "left").select(
+    named = classes.join(component_roots(links.unionAll(pairs)).withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "root").select("set_id", "component_id")

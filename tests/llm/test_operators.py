@@ -84,6 +84,24 @@ def test_chains_of_shared_passages_are_broken_up(spark, monkeypatch):
     assert sizes[0] > 8 * 4 > sizes[1]
 
 
+def test_rare_shared_passages_make_no_candidate_groups(spark, monkeypatch):
+    """Made-up texts that each share half of their words with the next are a chain, but only near copies are linked."""
+    half = [" ".join(f"w{k}x{j}" for j in range(20)) for k in range(61)]
+    texts = [f"{half[k]} {half[k + 1]}" for k in range(60)]
+    rows = list(enumerate([*texts, *(t + " more" for t in texts[::3])]))
+    grouped = []
+    deal = jaccard_join.broken_up
+
+    def watched(groups, postings, block):
+        grouped.append(groups.count())
+        return deal(groups, postings, block)
+
+    monkeypatch.setattr(jaccard_join, "broken_up", watched)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert by_row(jaccard_join.near_duplicates(docs).collect()) == linked_rows(rows)
+    assert grouped == [0]
+
+
 def test_component_search_finds_chains():
     base = np.arange(200, dtype=np.uint64)
     sets = [np.sort(np.append(base[k * 12:], np.arange(1000, 1000 + k * 12, dtype=np.uint64))) for k in range(12)]
