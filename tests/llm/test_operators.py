@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -108,6 +109,26 @@ def test_component_search_finds_chains():
     assert jaccard_join.components([*sets, np.arange(5000, 5100, dtype=np.uint64)]).tolist() == [0] * 12 + [12]
 
 
+def test_a_passage_search_takes_little_memory():
+    """Made-up letters, of which the last part repeats the first."""
+    text = np.random.default_rng(8).integers(97, 123, 3 << 20, dtype=np.uint8)
+    text[-1000:] = text[:1000]
+    tracemalloc.start()
+    try:
+        assert repeated_passages.repeated_ranges([text.tobytes()], 400) == [[(0, 1000), (len(text) - 1000, len(text))]]
+        assert tracemalloc.get_traced_memory()[1] < 50 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashes_do_not_depend_on_the_place_in_a_long_text():
+    text = np.random.default_rng(8).integers(0, 256, (1 << 21) + 5, dtype=np.uint8)
+    found = repeated_passages.window_hashes(text, 400)
+    assert len(found) == len(text) - 399
+    for at in (0, (1 << 20) - 400, (1 << 20) - 399, 1 << 20, len(found) - 1):
+        assert repeated_passages.window_hashes(text[at:at + 400], 400)[0] == found[at]
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     for size, letters in [(1, 2), (2, 1), (60, 2), (300, 1), (500, 3), (500, 256)] * 5:
