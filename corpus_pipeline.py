@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes out passages of over 50 words, or of 400 bytes, that other documents have too."""
-    return with_text(without_repeats(docs, words=51, whole_characters=True), F.col("kept").cast("string"), docs.columns)
+    cut = without_repeats(docs, words=51, whole_characters=True, shard_bytes=2 << 20)
+    return with_text(cut, F.col("kept").cast("string"), docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def _set_ids(batch: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, int]]:
 
 
 #: Documents and characters of text that are packed together, which bounds the memory of a task.
-MOST_TEXTS, MOST_CHARACTERS = 4000, 8 << 20
+MOST_TEXTS, MOST_CHARACTERS = 4000, 2 << 20
 
 
 def text_slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -136,6 +136,20 @@ def _signed(x: int) -> int:
 COMMON, MOST_COMMON = 40, 200_000
 
 
+def sorted_postings(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of 40 bits and their sets in order, each pair once."""
+    if len(owner) and int(owner.max()) >> 24:  # too many sets to be sorted together with the hashes
+        order = np.lexsort((owner, tokens))
+        tokens, owner = tokens[order], owner[order]
+        new = np.append(True, (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1]))
+        return tokens[new], owner[new]
+    keys = tokens << np.uint64(24)
+    keys |= owner.astype(np.uint64)
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    return keys >> np.uint64(24), (keys & np.uint64(0xFFFFFF)).astype(np.int32)
+
+
 def bucketed(tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each hash and 40 more bits of it."""
     width = -(-(1 << 64) // buckets)
@@ -179,18 +193,16 @@ def shared_counts(docs: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]
     def count(part: pd.DataFrame) -> pd.DataFrame:
         ids = [np.frombuffer(x, np.int64) for x in part["ids"]]
         first = np.cumsum([0] + [len(i) for i in ids[:-1]])
-        owner = np.concatenate([np.frombuffer(x, np.uint16).astype(np.int64) + f for x, f in zip(part["owner"], first)])
         ids, place = np.unique(np.concatenate(ids), return_inverse=True)
         needs = np.zeros(len(ids), np.int32)
         needs[place] = np.frombuffer(b"".join(part["needs"]), np.int32)
-        owner = place[owner]
-        tokens = (np.frombuffer(b"".join(part["high"]), np.uint32).astype(np.uint64) << np.uint64(8)
-                  | np.frombuffer(b"".join(part["low"]), np.uint8))
-        order = np.lexsort((owner, tokens))
-        tokens, owner = tokens[order], owner[order]
+        place = place.astype(np.int32)
+        owner = np.concatenate([place[f:][np.frombuffer(x, np.uint16)] for x, f in zip(part["owner"], first)])
+        tokens = np.frombuffer(b"".join(part["high"]), np.uint32).astype(np.uint64)
+        tokens <<= np.uint64(8)
+        tokens |= np.frombuffer(b"".join(part["low"]), np.uint8)
+        tokens, owner = sorted_postings(tokens, owner)  # a set counts once for each hash
         new = np.append(True, tokens[1:] != tokens[:-1])
-        kept = new | np.append(True, owner[1:] != owner[:-1])  # a set counts once for each hash
-        tokens, owner, new = tokens[kept], owner[kept], new[kept]
         sizes = np.diff(np.append(np.flatnonzero(new), len(new)))
         shared = np.bincount(owner[np.repeat(sizes > 1, sizes)], minlength=len(ids))
         rows = []
@@ -305,7 +317,7 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct(known, "text_key")).alias("one"))  # the text that stands for the class
 
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // 20000)
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // 10000)
     likely, common = shared_counts(docs, buckets)
     common = share(spark, common)
     chosen = classes.join(likely, "set_id").select("one.*")
@@ -319,8 +331,9 @@ def near_duplicates(docs: DataFrame, block: int = 4096) -> DataFrame:
 
     def collect_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(_signed(i), s.tobytes(), prefix(s)) for _, s, i in _set_ids(batch)]
-            yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
+            for some in text_slices(batch):
+                found = [(_signed(i), s.tobytes(), prefix(s)) for _, s, i in _set_ids(some)]
+                yield pd.DataFrame(found, columns=["set_id", "hashes", "prefix"])
 
     sets = staged(keyed.select(known, "text_key", "text").join(chosen, ["known", "text_key"]).mapInPandas(
         collect_sets, "set_id long, hashes binary, prefix array<long>"), "shingle-sets")

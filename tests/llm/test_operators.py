@@ -7,6 +7,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,3 +304,14 @@ def test_pipeline_stages_take_odd_rows(spark, odd_docs, scratch):
         docs = spark.read.parquet(f"{scratch}/{k}")
         assert docs.columns == columns
     assert {r.doc_id: r.text for r in docs.collect()}[100] == text
+
+
+def test_shared_shingles_are_counted_in_small_parts():
+    texts = pd.DataFrame({"text": ["x" * 100_000] * 50})
+    parts = list(jaccard_join.text_slices(texts))
+    assert sum(map(len, parts)) == 50 and max(p["text"].str.len().sum() for p in parts) <= 2 << 20
+    rng = np.random.default_rng(5)
+    tokens, owner = rng.integers(0, 50, 2000).astype(np.uint64) + np.uint64((1 << 40) - 50), rng.integers(0, 40, 2000).astype(np.int32)
+    for far in (0, 1 << 24):  # the second time, sets have numbers too large to be sorted with the hashes
+        found = jaccard_join.sorted_postings(tokens, owner + np.int32(far))
+        assert list(zip(*map(np.ndarray.tolist, found))) == sorted(set(zip(tokens.tolist(), (owner + far).tolist())))
