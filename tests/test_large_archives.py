@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import sinks
 from rivulet.operators.tables import TABLES
-from rivulet.plans import backfill, models, warehouse
+from rivulet.plans import backfill, ingest, models, warehouse
 from rivulet.session import write_and_free
 from rivulet.sources.archive import MESSAGE_COLUMNS, read_messages, spread
 from rivulet.streaming import flows
@@ -84,6 +84,11 @@ def test_models_do_not_decode_the_archive_again(spark, sf001):
         assert result.inputFiles() and not [f for f in result.inputFiles() if "messages.parquet" in f]
 
 
+def test_an_event_is_parsed_once(spark, sf001, capsys):
+    ingest.event_rows(spark, sf001, ["vid", "dt"]).explain("formatted")
+    assert capsys.readouterr().out.count("from_json(StructField(name,StringType") == 1
+
+
 def test_shuffle_files_go_when_a_write_ends(spark, scratch):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     held = lambda: {f for f in (os.path.basename(str(x)) for x in disk.getAllFiles().toList().mkString("\n").split("\n"))
