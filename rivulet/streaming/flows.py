@@ -116,24 +116,26 @@ def route_writer(spec: TableSpec, topic: str, out_dir: str, group_id: str = DEFA
         if last == tag:
             return  # stopped after its rows were written
         new = outside_ranges(batch, ranges)
-        classified = classify_messages(new, zone).persist()
+        classified = classify_messages(new, zone).withColumn(
+            "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        # Only what is written is held: tasks read it several times, and tags and headers are most of an event.
+        rows = project(classified, spec, keep=[*POSITION, "reason", "value"], **shop).persist()
         try:
-            bad = once_per_position(classified.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "value"))
+            bad = rows.where(F.col("reason").isNotNull()).select(*POSITION, "reason", "value")
             if on_error == "fail":
                 _stop_at(bad, f"{out_dir}/{FAILED}", topic)
-            good = project(classified.where(F.col("reason").isNull()), spec, keep=POSITION, **shop)
-            sinks.append_batch(once_per_position(good).select(*spec.column_names), spec, f"{out_dir}/{spec.name}", tag,
-                               unfinished)
+            good = rows.where(F.col("reason").isNull()).select(*spec.column_names)
+            sinks.append_batch(good, spec, f"{out_dir}/{spec.name}", tag, unfinished)
             append_bad(bad, f"{out_dir}/{QUARANTINE}", tag, unfinished, topic)
             record_ranges(ranges_path, merged_ranges(ranges.select("topic", "partition", "start", "stop").unionByName(
                 offset_ranges(new))), number + 1, tag)
         finally:
-            classified.unpersist()
+            rows.unpersist()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal unfinished
         spark, tag = batch.sparkSession, _batch_tag(batch.sparkSession, batch_id)
-        batch = spread(batch.where(F.col("topic") == topic)).persist()
+        batch = once_per_position(spread(batch.where(F.col("topic") == topic))).persist()
         try:
             if batch.isEmpty():
                 return

@@ -89,6 +89,20 @@ def test_an_event_is_parsed_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("from_json(StructField(name,StringType") == 1
 
 
+def test_routes_hold_less_than_the_messages_they_decode(spark, sf001, scratch, monkeypatch):
+    held = lambda: {info.id(): info.memSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before, sizes = set(held()), []
+
+    def measure(rows, *_):
+        rows.count()
+        sizes.extend(size for k, size in sorted(held().items()) if k not in before)
+
+    monkeypatch.setattr(sinks, "append_batch", measure)
+    flows.route_writer(TABLES["clicks"], "ods_log_clickevent", scratch)(read_messages(spark, sf001), 0)
+    messages, rows = sizes
+    assert 0 < rows < messages
+
+
 def test_shuffle_files_go_when_a_write_ends(spark, scratch):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     held = lambda: {f for f in (os.path.basename(str(x)) for x in disk.getAllFiles().toList().mkString("\n").split("\n"))
